@@ -164,23 +164,8 @@ def test_latest_delivery_and_eligibility(spark):
     assert got == {"2024-01_a.json": (3, "newest-same-instant"), "_2024-01_e.json": (7, "x")}
 
 
-REDELIVERY_SQL = """
-SELECT path, count(*) AS n_deliveries, count(DISTINCT body) AS n_distinct_bodies,
-       min(arrived_at) AS first_arrived_at, max(arrived_at) AS last_arrived_at,
-       arg_max(delivery_id, (arrived_at, delivery_id)) AS latest_delivery_id
-FROM landing_files GROUP BY path HAVING count(*) >= 2
-"""
-
-
 def test_redelivery_report(spark, sf001):
-    actual = [
-        tuple(v.replace(tzinfo=dt.timezone.utc) if isinstance(v, dt.datetime) else v for v in r)
-        for r in ingest_jobs.redelivery_report(spark, sf001).collect()
-    ]
-    from tests.conftest import duck
-
-    expected = duck(sf001).execute(REDELIVERY_SQL).fetchall()
-    assert_same_rows(actual, expected)
+    assert_matches_sql(ingest_jobs.redelivery_report(spark, sf001), sf001, ingest_jobs.REDELIVERY_REPORT_SQL)
 
 
 def test_load_folder_writes_table_and_status(spark, sf001):

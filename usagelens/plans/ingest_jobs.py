@@ -106,6 +106,16 @@ def snapshot_field_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.snapshot_field_audit(intake.eligible_files(read_landing(spark, tables_dir)))
 
 
+# What redelivery_report returns, as DuckDB SQL over the intake table
+# (arrival times as UTC timestamps without a zone).
+REDELIVERY_REPORT_SQL = """
+SELECT path, count(*) AS n_deliveries, count(DISTINCT body) AS n_distinct_bodies,
+       timezone('UTC', min(arrived_at)) AS first_arrived_at, timezone('UTC', max(arrived_at)) AS last_arrived_at,
+       arg_max(delivery_id, (arrived_at, delivery_id)) AS latest_delivery_id
+FROM landing_files GROUP BY path HAVING count(*) >= 2
+"""
+
+
 def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paths delivered more than once: how often, how many distinct bodies,
     first and last arrival, and the delivery that counts (latest arrival,
