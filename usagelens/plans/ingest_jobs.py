@@ -59,6 +59,42 @@ def load_snapshot_folder(
     return rows
 
 
+def load_intake_folder(
+    spark: SparkSession,
+    folder: str,
+    table: str | None = None,
+    status_table: str | None = None,
+    pattern: str = "*.json",
+) -> DataFrame:
+    """Load every ``*.json`` file directly in a real folder into the usage
+    table in one job and write the per-file status table; returns the
+    loaded rows. A bad file only changes its own status."""
+    run = shared_work_dir(spark, "load_intake_folder")
+    table = table or posixpath.join(run, "usage")
+    status_table = status_table or posixpath.join(run, "status")
+    parsed = _parsed(intake.read_intake_folder(spark, folder, pattern))
+    rows = snapshots.rows_from_documents(parsed).select(*USAGE_COLUMNS)
+    append_usage_rows(rows, table)
+    _write_statuses(parsed, status_table)
+    return rows
+
+
+def scan_snapshot_folder(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
+    """(source_file, doc_index, battles, n_entities) for every document of
+    the ``*.json`` files directly in a real folder, parsed against the fixed
+    snapshot schema."""
+    return snapshots.snapshot_documents(intake.read_intake_folder(spark, folder, pattern))
+
+
+def empty_snapshot_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(source_file, size_bytes, n_rows) of the snapshot files whose body is
+    blank: they add no rows (n_rows is 0) and stop nothing else."""
+    files = intake.eligible_files(read_landing(spark, tables_dir))
+    return snapshots.parse_documents(files, with_status=True).where(F.col("status") == "empty").select(
+        "source_file", "size_bytes", "n_rows"
+    )
+
+
 def _latest_path(landing: DataFrame) -> str:
     row = landing.agg(F.max_by("path", F.struct("arrived_at", "delivery_id")).alias("p")).first()
     return row["p"] if row and row["p"] is not None else ""

@@ -53,10 +53,9 @@ def read_intake_folder(spark: SparkSession, folder: str, pattern: str = "*.json"
     parser. File names come back as stored (not URL-encoded).
     """
     files = (
-        spark.read.option("wholetext", True)
-        .option("pathGlobFilter", pattern)
+        spark.read.option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", False)
-        .text(folder)
+        .text(folder, wholetext=True)
         .select(
             F.col("value").alias("body"),
             F.col("_metadata.file_name").alias("encoded_name"),
