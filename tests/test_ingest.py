@@ -41,7 +41,7 @@ def _landing_rows(spark, tables_dir):
     return [r.asDict() for r in read_landing(spark, tables_dir).collect()]
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.01", "sf0.1", "odd"])
 def tables(request):
     return os.path.join(data_root(), request.param)
 
