@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
-from tests.conftest import assert_matches_sql
+from tests.conftest import assert_matches_sql, data_root
 from usagelens.plans import usage_jobs as J
 
 CASES = [
@@ -57,6 +59,11 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request):
+    return os.path.join(data_root(), request.param)
+
+
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_sql(spark, sf001, job, sql, ordered):
-    assert_matches_sql(job(spark, sf001), sf001, sql, ordered)
+def test_job_matches_sql(spark, tables, job, sql, ordered):
+    assert_matches_sql(job(spark, tables), tables, sql, ordered)

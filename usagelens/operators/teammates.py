@@ -125,7 +125,7 @@ def teammate_graph_components(usage: DataFrame, min_weight: float = DEFAULT_MIN_
 def teammate_pagerank(
     usage: DataFrame,
     damping: float = DAMPING,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-8,
     max_iterations: int = 300,
 ) -> DataFrame:
     """(entity, pagerank): weighted PageRank of the teammate graph.

@@ -425,10 +425,14 @@ SELECT entity, facet, CAST(rank AS INTEGER) AS rank, key, total_weight FROM r WH
 
 
 def _write_and_read(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    writer = df.write.mode("overwrite")
+    """Write a result table and return it read back. A partitioned write is
+    rebalanced on the partition column first, so adaptive execution sizes
+    the files (splitting a large period, merging small ones) instead of
+    every task writing a small file into every partition."""
     if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
@@ -668,7 +672,7 @@ def drop_double_loads(spark: SparkSession, tables_dir: str, output: str | None =
     its number of copies), partitioned by period, and return it."""
     deduped = quality.drop_double_loads(_usage(spark, tables_dir))
     path = output or shared_work_dir(spark, "deduplicated_usage")
-    deduped.write.mode("overwrite").partitionBy("period").parquet(path)
+    deduped.hint("rebalance", "period").write.mode("overwrite").partitionBy("period").parquet(path)
     schema = T.StructType(USAGE_SCHEMA.fields + [T.StructField("n_copies", T.LongType())])
     return read_table(spark, path, schema).select(*deduped.columns)
 
