@@ -53,3 +53,27 @@ def test_rankings_stay_in_the_jvm(spark, sf001):
     ):
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_bodies_are_not_shuffled_to_find_latest_deliveries(spark, sf001):
+    from usagelens.sources import intake
+    from usagelens.sources.tables import read_landing
+
+    plan = _plan(intake.eligible_files(read_landing(spark, sf001)))
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    # The only exchange carries the small columns, never the bodies.
+    for line in plan.splitlines():
+        if "Exchange" in line:
+            assert "body" not in line
+
+
+def test_usage_filters_prune_partitions_of_written_tables(spark, sf001, tmp_path):
+    from usagelens.sources.tables import read_usage_table
+    from usagelens.sources.usage_table import append_usage_rows
+
+    table = str(tmp_path / "usage")
+    append_usage_rows(read_usage(spark, sf001).where("period like '2016%'"), table)
+    df = usage.mean_usage_in_range(read_usage_table(spark, table), "2016-03", "2016-04")
+    plan = _plan(df)
+    filters = plan[plan.index("PartitionFilters"):].split("]")[0]
+    assert "(period#" in filters and ">= 2016-03" in filters and "<= 2016-04" in filters

@@ -22,19 +22,29 @@ def is_eligible_path(path: Column | str) -> Column:
     return ~p.contains("/") & p.endswith(".json")
 
 
-def latest_deliveries(landing: DataFrame) -> DataFrame:
+# Winning deliveries (one id per path) are broadcast to the scan of the
+# bodies up to this many paths; beyond it the bodies are shuffled to them.
+BROADCAST_PATHS = 5_000_000
+
+
+def latest_deliveries(landing: DataFrame, broadcast_paths: int = BROADCAST_PATHS) -> DataFrame:
     """The intake folder as it stands: one row per path, its latest delivery.
 
-    ``max_by`` is a partial aggregate, so a path delivered very many times
-    never gathers all its deliveries in one task: each task keeps only its
-    own latest candidate before the shuffle.
+    The latest delivery of each path is chosen on the small columns alone
+    (``max`` of (arrived_at, delivery_id) is a partial aggregate, so a path
+    delivered very many times costs one row per task). The bodies are then
+    kept by a semi-join on the winning delivery ids: when the number of paths
+    is within ``broadcast_paths`` (counted first) the ids are broadcast and
+    no body crosses the network; otherwise both sides shuffle on the id.
     """
-    order = F.struct("arrived_at", "delivery_id")
-    return (
-        landing.groupBy("path")
-        .agg(F.max_by(F.struct(*DELIVERY_COLUMNS), order).alias("d"))
-        .select("d.*")
+    winners = landing.groupBy("path").agg(
+        F.max(F.struct("arrived_at", "delivery_id")).getField("delivery_id").alias("delivery_id")
     )
+    if winners.count() <= broadcast_paths:
+        winners = F.broadcast(winners.select("delivery_id"))
+    else:
+        winners = winners.select("delivery_id")
+    return landing.join(winners, "delivery_id", "left_semi").select(*DELIVERY_COLUMNS)
 
 
 def eligible_files(landing: DataFrame) -> DataFrame:
