@@ -1,4 +1,4 @@
-"""The single-operator jobs against reference SQL and the loading model."""
+"""The single-operator jobs against expected-result SQL and the loading model."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Request and profile reports against their reference SQL."""
+"""Request and profile reports against their expected-result SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every usage-table job against its reference SQL, on the sf0.01 tables."""
+"""Every usage-table job against its expected-result SQL, on the sf0.01 tables."""
 
 from __future__ import annotations
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from usagelens.schema import USAGE_COLUMNS
 from usagelens.sources import intake, snapshots
-from usagelens.sources.storage import shared_work_dir
+from usagelens.sources.storage import qualified, shared_work_dir
 from usagelens.sources.tables import read_landing, read_usage_table
 from usagelens.sources.usage_table import (
     append_usage_rows,
@@ -192,9 +192,7 @@ def quarantine_bad_snapshots(spark: SparkSession, tables_dir: str, folder: str |
     'no_data', 'zero_battles'): each body is written unchanged into the
     quarantine folder under its own file name, in parallel by the tasks that
     hold them. Returns (source_file, status, size_bytes)."""
-    folder = folder or shared_work_dir(spark, "quarantine")
-    if "://" not in folder:
-        folder = "file://" + posixpath.abspath(folder)
+    folder = qualified(spark, folder or shared_work_dir(spark, "quarantine"))
     files = intake.eligible_files(read_landing(spark, tables_dir))
     statuses = snapshots.parse_documents(files, with_status=True).select("source_file", "status", "size_bytes")
     bad = statuses.where(F.col("status").isin(*QUARANTINE_STATUSES)).checkpoint()

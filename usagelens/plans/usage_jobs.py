@@ -20,11 +20,12 @@ from usagelens.sources.storage import shared_work_dir
 from usagelens.sources.tables import read_table, read_usage, read_usage_table
 from usagelens.schema import USAGE_SCHEMA
 
-# The reference chart range for monthly series and range queries.
+# The default period range of monthly series and range queries: November
+# 2014 to October 2025, the span the usage statistics cover.
 DEFAULT_START_PERIOD = "2014-11"
 DEFAULT_END_PERIOD = "2025-10"
 
-# DuckDB fragments shared by the reference SQL below.
+# DuckDB fragments shared by the expected-result SQL below.
 _MOST_USED_ENTITY = (
     "(SELECT entity FROM usage_history GROUP BY entity "
     "ORDER BY sum(raw_count) DESC NULLS LAST, entity LIMIT 1)"

@@ -31,3 +31,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def shared_work_dir(spark: SparkSession, *parts: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder."""
     return posixpath.join(checkpoint_dir(spark), "usagelens", *parts, uuid.uuid4().hex)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a URI on the file system Spark resolves it against: a path
+    without a scheme lives on the cluster's default file system
+    (``fs.defaultFS``), which is the local one only on a single machine."""
+    if "://" in path:
+        return path
+    default_fs = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS") or "file:///"
+    return default_fs.rstrip("/") + "/" + posixpath.abspath(path).lstrip("/")
