@@ -194,9 +194,13 @@ def quarantine_bad_snapshots(spark: SparkSession, tables_dir: str, folder: str |
     hold them. Returns (source_file, status, size_bytes)."""
     folder = qualified(spark, folder or shared_work_dir(spark, "quarantine"))
     files = intake.eligible_files(read_landing(spark, tables_dir))
-    statuses = snapshots.parse_documents(files, with_status=True).select("source_file", "status", "size_bytes")
-    bad = statuses.where(F.col("status").isin(*QUARANTINE_STATUSES)).checkpoint()
-    bad.join(files.select("source_file", "body"), "source_file").foreachPartition(_write_bodies(folder))
+    parsed = snapshots.parse_documents(files, with_status=True, keep_body=True)
+    bad = (
+        parsed.where(F.col("status").isin(*QUARANTINE_STATUSES))
+        .select("source_file", "status", "size_bytes", "body")
+        .checkpoint()
+    )
+    bad.foreachPartition(_write_bodies(folder))
     return bad.select("source_file", "status", "size_bytes")
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from usagelens.sources.tables import spread_narrow_input
+
 DELIVERY_COLUMNS = ("delivery_id", "path", "arrived_at", "size_bytes", "body")
 
 
@@ -49,9 +51,10 @@ def latest_deliveries(landing: DataFrame, broadcast_paths: int = BROADCAST_PATHS
 
 def eligible_files(landing: DataFrame) -> DataFrame:
     """The snapshot files of the intake folder: latest delivery of each
-    eligible path, with ``source_file`` set to the path unchanged."""
+    eligible path, with ``source_file`` set to the path unchanged. Few large
+    splits are spread over the cores before the bodies are parsed."""
     eligible = landing.where(is_eligible_path("path"))
-    return latest_deliveries(eligible).withColumn("source_file", F.col("path"))
+    return spread_narrow_input(latest_deliveries(eligible)).withColumn("source_file", F.col("path"))
 
 
 def read_intake_folder(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:

@@ -122,16 +122,17 @@ def _loaded_entries(doc: Column) -> Column:
     ).otherwise(F.lit(0))
 
 
-def parse_documents(files: DataFrame, with_status: bool = True) -> DataFrame:
+def parse_documents(files: DataFrame, with_status: bool = True, keep_body: bool = False) -> DataFrame:
     """Parse every file once: one row per file with its typed documents.
 
-    Keeps every input column except ``body`` and adds ``period``, ``docs``
-    (array of typed documents, null for blank or invalid bodies) and, when
-    ``with_status`` is set, ``status`` and ``n_rows`` (rows the file loads).
+    Keeps every input column except ``body`` (unless ``keep_body``) and adds
+    ``period``, ``docs`` (array of typed documents, null for blank or invalid
+    bodies) and, when ``with_status`` is set, ``status`` and ``n_rows`` (rows
+    the file loads).
     """
     body = F.col(_BODY)
     blank = _is_blank(body)
-    keep = [c for c in files.columns if c != _BODY]
+    keep = [c for c in files.columns if c != _BODY or keep_body]
     period = period_from_path("source_file").alias("period")
     if not with_status:
         # Invalid JSON parses to a document whose info and data are both

@@ -20,6 +20,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def spread_narrow_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores
+    (one large row group, a handful of files) round-robin over all cores.
+
+    Large tables come in many splits and are returned unchanged, so this adds
+    a shuffle only where one task would otherwise do all the work. Filters
+    and column pruning still reach the scan below the exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Open a Parquet table (one file or a partitioned folder) with a declared schema."""
     return spark.read.schema(schema).parquet(path)
@@ -32,8 +46,9 @@ def read_usage_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The usage table of a folder of tables."""
-    return read_usage_table(spark, table_path(tables_dir, "usage_history"))
+    """The usage table of a folder of tables, spread over the cluster's cores
+    when it arrives in few splits (the analyses explode its maps)."""
+    return spread_narrow_input(read_usage_table(spark, table_path(tables_dir, "usage_history")))
 
 
 def read_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
