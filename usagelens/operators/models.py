@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagelens.functions import is_valid_period, month_index
+from usagelens.sources.storage import ensure_checkpoint_dir
 
 DEFAULT_CLUSTERS = 8
 DEFAULT_SUGGESTIONS = 5
@@ -48,6 +49,7 @@ def entity_clusters_by_moves(usage: DataFrame, k: int = DEFAULT_CLUSTERS, seed:
             F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.coalesce(F.col("m")[i], F.lit(0.0)))
         ).alias("raw"),
     )
+    ensure_checkpoint_dir(dense)
     features = Normalizer(inputCol="raw", outputCol="features", p=2.0).transform(dense).checkpoint()
     n = features.count()
     model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
@@ -75,6 +77,7 @@ def item_recommendations(
     unused items are among the candidates, so the exclusion is exact.
     """
     weights = _summed(usage, "items", "item")
+    ensure_checkpoint_dir(weights)
     ent = StringIndexer(inputCol="entity", outputCol="user", stringOrderType="alphabetAsc").fit(weights)
     itm = StringIndexer(inputCol="item", outputCol="product", stringOrderType="alphabetAsc").fit(weights)
     indexed = (

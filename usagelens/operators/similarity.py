@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from usagelens.sources.storage import ensure_checkpoint_dir
+
 DEFAULT_K = 5
 DEFAULT_BLOCK_SIZE = 512
 
@@ -88,7 +90,7 @@ def _block_pair_top_k(k: int):
 def entity_move_similarity(usage: DataFrame, k: int = DEFAULT_K, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """(entity, rank, other, similarity): for every entity with a non-zero
     move vector, the k others with the highest cosine similarity."""
-    vectors = move_vectors(usage).checkpoint()
+    vectors = ensure_checkpoint_dir(move_vectors(usage)).checkpoint()
     n = vectors.count()
     blocks = max(1, math.ceil(n / block_size))
     tagged = vectors.withColumn("block", F.pmod(F.xxhash64("entity"), F.lit(blocks)).cast("int"))

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from usagelens.sources.storage import ensure_checkpoint_dir
+
 DEFAULT_MIN_WEIGHT = 1.0
 DAMPING = 0.85
 
@@ -91,6 +93,7 @@ def connected_components(nodes: DataFrame, pairs: DataFrame, max_iterations: int
     so labels travel along paths in logarithmically many rounds on chains.
     Every round is checkpointed to the shared checkpoint folder.
     """
+    ensure_checkpoint_dir(nodes)
     edges = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     ).checkpoint()
@@ -137,7 +140,7 @@ def teammate_pagerank(
     destination; the dangling mass is a single number carried to the next
     iteration.
     """
-    nodes = teammate_nodes(usage).checkpoint()
+    nodes = ensure_checkpoint_dir(teammate_nodes(usage)).checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("entity"), F.lit(0.0).alias("pagerank"))
@@ -193,7 +196,7 @@ def teammate_triangles(usage: DataFrame, min_weight: float = DEFAULT_MIN_WEIGHT)
     sqrt(2m) x sqrt(2m) wedges. Each triangle is found once, at its
     lowest-ranked node, then closed by a join with the edge list.
     """
-    pairs = joined_pairs(usage, min_weight).checkpoint()
+    pairs = ensure_checkpoint_dir(joined_pairs(usage, min_weight)).checkpoint()
     ends = pairs.select(F.col("a").alias("n")).unionByName(pairs.select(F.col("b").alias("n")))
     degree = ends.groupBy("n").agg(F.count(F.lit(1)).alias("d"))
     da = degree.select(F.col("n").alias("a"), F.col("d").alias("da"))

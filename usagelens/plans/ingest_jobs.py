@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from usagelens.schema import USAGE_COLUMNS
 from usagelens.sources import intake, snapshots
-from usagelens.sources.storage import qualified, shared_work_dir
+from usagelens.sources.storage import ensure_checkpoint_dir, qualified, shared_work_dir
 from usagelens.sources.tables import read_landing, read_usage_table
 from usagelens.sources.usage_table import (
     append_usage_rows,
@@ -34,7 +34,7 @@ from usagelens.sources.usage_table import (
 def _parsed(files: DataFrame) -> DataFrame:
     """Parse once and checkpoint, so rows and statuses share one parse and a
     lost executor never sends the job back to the raw text."""
-    return snapshots.parse_documents(files, with_status=True).checkpoint()
+    return ensure_checkpoint_dir(snapshots.parse_documents(files, with_status=True)).checkpoint()
 
 
 def _write_statuses(parsed: DataFrame, path: str) -> None:
@@ -194,7 +194,7 @@ def quarantine_bad_snapshots(spark: SparkSession, tables_dir: str, folder: str |
     hold them. Returns (source_file, status, size_bytes)."""
     folder = qualified(spark, folder or shared_work_dir(spark, "quarantine"))
     files = intake.eligible_files(read_landing(spark, tables_dir))
-    parsed = snapshots.parse_documents(files, with_status=True, keep_body=True)
+    parsed = ensure_checkpoint_dir(snapshots.parse_documents(files, with_status=True, keep_body=True))
     bad = (
         parsed.where(F.col("status").isin(*QUARANTINE_STATUSES))
         .select("source_file", "status", "size_bytes", "body")
@@ -257,6 +257,6 @@ def replace_snapshot_deliveries(spark: SparkSession, tables_dir: str, table: str
         period_values(new_rows)
     ).distinct()
     kept = rows_of_files(current.join(touched, "period", "left_semi"), replacing, keep=False)
-    merged = kept.unionByName(new_rows).checkpoint()
+    merged = ensure_checkpoint_dir(kept.unionByName(new_rows)).checkpoint()
     replace_partitions(merged, table)
     return read_usage_table(spark, table)

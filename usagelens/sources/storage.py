@@ -1,31 +1,46 @@
 """Where jobs write: a folder under the cluster's shared checkpoint folder.
 
 Jobs that materialise tables (status tables, profile tables, quarantined
-files) write below ``spark.checkpoint.dir``, the folder every executor can
-reach. A machine-local temporary folder would be lost with its executor.
+files) and iterative algorithms that cut lineage write below
+``spark.checkpoint.dir``, the folder every executor can reach. A
+machine-local temporary folder would be lost with its executor, so one is
+only ever made for a local-mode session, where the one machine is the whole
+cluster.
 """
 
 from __future__ import annotations
 
 import posixpath
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: jobs never fall back to a local folder.
+    A local-mode session without one gets a fresh temporary folder; on a
+    cluster the setting is required and its absence is an error.
     """
-    found = spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
-        found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
-    return found
+    found = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if found:
+        return found
+    if spark.sparkContext.master.startswith("local"):
+        found = posixpath.join(tempfile.mkdtemp(prefix="usagelens-"), "checkpoints")
+        spark.sparkContext.setCheckpointDir(found)
+        return found
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+
+
+def ensure_checkpoint_dir(df: DataFrame) -> DataFrame:
+    """Make sure ``df.checkpoint()`` writes into the shared checkpoint folder
+    (reliable checkpoints cut lineage: a lost executor is recovered from the
+    saved files, not by recomputing everything before them). Returns ``df``."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
+    return df
 
 
 def shared_work_dir(spark: SparkSession, *parts: str) -> str:
