@@ -56,6 +56,8 @@ CASES = [
     (J.teammate_pair_totals, J.TEAMMATE_PAIR_TOTALS_SQL, False),
     (J.mutual_top_teammates, J.MUTUAL_TOP_TEAMMATES_SQL, False),
     (J.teammate_triangles, J.TEAMMATE_TRIANGLES_SQL, False),
+    (J.format_usage_ranking, J.FORMAT_USAGE_RANKING_SQL, False),
+    (J.cutoff_usage_comparison, J.CUTOFF_USAGE_COMPARISON_SQL, True),
 ]
 
 

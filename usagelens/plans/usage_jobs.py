@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from usagelens.operators import approx, facets, quality, teammates, timeseries, usage
+from usagelens.operators import approx, facets, formats, quality, teammates, timeseries, usage
 from usagelens.plans import defaults
 from usagelens.sources.storage import shared_work_dir
 from usagelens.sources.tables import read_table, read_usage, read_usage_table
@@ -795,3 +795,38 @@ def approx_move_heavy_hitters(spark: SparkSession, tables_dir: str, min_share: f
 def usage_table_at(spark: SparkSession, path: str) -> DataFrame:
     """Open a stored usage table (a file or a period-partitioned folder)."""
     return read_usage_table(spark, path)
+
+
+# -- formats and rating cutoffs -----------------------------------------------------
+
+_FORMAT = "nullif(regexp_extract(source_file, '^[^_]*_([^-]+)-([0-9]+)-', 1), '')"
+_CUTOFF = "CAST(nullif(regexp_extract(source_file, '^[^_]*_([^-]+)-([0-9]+)-', 2), '') AS INTEGER)"
+
+FORMAT_USAGE_RANKING_SQL = f"""
+SELECT format, CAST(row_number() OVER (PARTITION BY format ORDER BY mean_ratio DESC NULLS LAST, entity) AS INTEGER) AS rank,
+       entity, mean_ratio, total_count, n_files
+FROM (
+  SELECT {_FORMAT} AS format, entity, avg(usage_ratio) AS mean_ratio,
+         CAST(sum(raw_count) AS BIGINT) AS total_count, count(DISTINCT source_file) AS n_files
+  FROM usage_history WHERE {_FORMAT} IS NOT NULL GROUP BY 1, 2
+)
+"""
+
+CUTOFF_USAGE_COMPARISON_SQL = f"""
+SELECT period, {_FORMAT} AS format, {_CUTOFF} AS cutoff, avg(usage_ratio) AS mean_ratio,
+       count(DISTINCT source_file) AS n_files
+FROM usage_history
+WHERE entity = {_MOST_USED_ENTITY} AND {_FORMAT} IS NOT NULL
+GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
+"""
+
+
+def format_usage_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entities ranked within each game format by mean usage ratio."""
+    return formats.format_usage_ranking(_usage(spark, tables_dir))
+
+
+def cutoff_usage_comparison(spark: SparkSession, tables_dir: str, entity: str | None = None) -> DataFrame:
+    """One entity's mean usage at each rating cutoff, per format and period."""
+    u = _usage(spark, tables_dir)
+    return formats.cutoff_usage_comparison(u, _entity(u, entity))
