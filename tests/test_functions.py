@@ -82,3 +82,18 @@ def test_percent_and_folding(spark):
     got = _one(spark, names, fold_name)
     assert got == [None if n is None else unicodedata.normalize("NFC", n).strip().casefold() for n in names]
     assert got[0] == got[1] == got[2] and got[3] == got[4]
+
+
+def test_format_and_cutoff_of_file_names(spark):
+    from usagelens.operators.formats import file_cutoff, file_format
+
+    # Made-up snapshot file names, well-formed and not.
+    names = [
+        "2024-12_gen7dashmono-1500-d00000052.json",
+        "gen6triaddoubles-1630-u00000542.json",
+        "2019-06-14_gen9ladderou-0-d1.json",
+        "2024-01_a b+c.json",
+        "undated.json",
+    ]
+    assert _one(spark, names, file_format) == ["gen7dashmono", "gen6triaddoubles", "gen9ladderou", None, None]
+    assert _one(spark, names, file_cutoff) == [1500, 1630, 0, None, None]

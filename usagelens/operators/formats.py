@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from usagelens.operators.facets import for_entity
 
-# <period>_<format>-<cutoff>-<rest>: the format runs to the first '-' after
-# the period, the cutoff is the number that follows.
-FILE_NAME_PATTERN = r"^[^_]*_([^-]+)-([0-9]+)-"
+# [<period>_]<format>-<cutoff>-<rest>: the format runs to the first '-'
+# after the period (when there is one), the cutoff is the number after it.
+FILE_NAME_PATTERN = r"^(?:[^_]*_)?([^-_]+)-([0-9]+)-"
 
 
 def file_format(source_file: Column | str) -> Column:

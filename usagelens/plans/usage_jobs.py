@@ -799,8 +799,8 @@ def usage_table_at(spark: SparkSession, path: str) -> DataFrame:
 
 # -- formats and rating cutoffs -----------------------------------------------------
 
-_FORMAT = "nullif(regexp_extract(source_file, '^[^_]*_([^-]+)-([0-9]+)-', 1), '')"
-_CUTOFF = "CAST(nullif(regexp_extract(source_file, '^[^_]*_([^-]+)-([0-9]+)-', 2), '') AS INTEGER)"
+_FORMAT = "nullif(regexp_extract(source_file, '^(?:[^_]*_)?([^-_]+)-([0-9]+)-', 1), '')"
+_CUTOFF = "CAST(nullif(regexp_extract(source_file, '^(?:[^_]*_)?([^-_]+)-([0-9]+)-', 2), '') AS INTEGER)"
 
 FORMAT_USAGE_RANKING_SQL = f"""
 SELECT format, CAST(row_number() OVER (PARTITION BY format ORDER BY mean_ratio DESC NULLS LAST, entity) AS INTEGER) AS rank,
