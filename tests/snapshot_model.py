@@ -69,19 +69,25 @@ def _weights(v):
     return out
 
 
+def _reject_constant(name):
+    raise ValueError(f"{name} is not valid JSON")
+
+
 def parse_body(body: str):
-    """List of documents (pair lists), or None for a blank or invalid body."""
+    """List of documents (pair lists; None where an array element is not an
+    object), [] for a valid body that holds no document, or None for a blank
+    or invalid body. JSON is strict: NaN and Infinity are invalid."""
     if body is None or body.strip() == "":
         return None
     try:
-        top = json.loads(body, object_pairs_hook=lambda p: [tuple(x) for x in p])
+        top = json.loads(body, object_pairs_hook=lambda p: [tuple(x) for x in p], parse_constant=_reject_constant)
     except ValueError:
         return None
     if _is_object(top):
         return [top]
     if isinstance(top, list):
         return [d if _is_object(d) else None for d in top]
-    return None
+    return []
 
 
 def typed_document(doc):
@@ -160,7 +166,7 @@ def status(source_file: str, body: str) -> tuple[str, int]:
         return "zero_battles", n_rows
     if any(m for _, _, m in typed):
         return "partial", n_rows
-    if any(b is None for b, _, _ in typed):
+    if any(d is not None and b is None for d, (b, _, _) in zip(docs, typed)):
         return "no_header", n_rows
     if not VALID_PERIOD.fullmatch(period_of(source_file)):
         return "bad_period", n_rows
@@ -173,6 +179,8 @@ def documents(source_file: str, body: str) -> list[tuple]:
         return []
     out = []
     for i, d in enumerate(docs):
+        if d is None:
+            continue
         battles, _, _ = typed_document(d)
         data = _get(d, "data") if d is not None else None
         n = len(data) if _is_object(data) else 0

@@ -107,6 +107,11 @@ ODD_BODIES = [
     ("2024-04_mixed.json", '[{"info":{"number of battles":0},"data":{"X":{"Raw count":2}}},'
      '{"info":{"number of battles":10},"data":{"Y":{"Raw count":3}}}]', "zero_battles"),
     ("2024-04_pretty.json", '{\n "info": {\n  "number of battles": 8\n },\n "data": {\n  "X": {"Raw count": 2,\n   "Moves": {"quickjab": 1.5}}\n }\n}\n', "ok"),
+    ("2024-04_trailing.json", '{"info":{"number of battles":5},"data":{"X":{"Raw count":2}}} trailing', "corrupt"),
+    ("2024-04_sidebyside.json", '{"info":{"number of battles":5},"data":{"X":{"Raw count":2}}}{"data":{}}', "corrupt"),
+    ("2024-04_nan.json", '{"info":{"number of battles":5},"data":{"X":{"Raw count":2,"Usage":NaN}}}', "corrupt"),
+    ("2024-04_scalar.json", '42', "no_data"),
+    ("2024-04_holes.json", '[1,{"info":{"number of battles":5},"data":{"X":{"Raw count":2}}},null]', "ok"),
     ("2024-04_negative.json", '{"info":{"number of battles":5},"data":{"X":{"Raw count":2,'
      '"Moves":{"":4,"quickjab":0,"side":-1}}}}', "ok"),
 ]

@@ -62,21 +62,31 @@ def _is_blank(body: Column) -> Column:
     return F.coalesce(F.regexp_like(body, F.lit(r"^\s*$")), F.lit(True))
 
 
-def _is_array(body: Column) -> Column:
-    return F.coalesce(F.regexp_like(body, F.lit(r"^\s*\[")), F.lit(False))
+def _is_array(text: Column) -> Column:
+    return F.coalesce(F.regexp_like(text, F.lit(r"^\s*\[")), F.lit(False))
+
+
+def _is_object(text: Column) -> Column:
+    return F.coalesce(F.regexp_like(text, F.lit(r"^\s*\{")), F.lit(False))
 
 
 def _is_json(body: Column) -> Column:
-    """True when the body is a syntactically valid JSON object or array."""
-    return F.json_object_keys(body).isNotNull() | F.json_array_length(body).isNotNull()
+    """True when the whole body is exactly one valid JSON value: wrapped in
+    brackets it must read as an array of one element, so trailing text after
+    a document, or two documents side by side, make it invalid."""
+    wrapped = F.concat(F.lit("["), body, F.lit("]"))
+    return F.coalesce(F.json_array_length(wrapped) == 1, F.lit(False))
 
 
 def _documents(body: Column, schema: T.DataType) -> Column:
-    """The documents of a body as an array: the elements of a top-level array,
-    or the lone document."""
-    return F.when(_is_array(body), F.from_json(body, T.ArrayType(schema))).otherwise(
-        F.array(F.from_json(body, schema))
+    """The documents of a body as an array: the elements of a top-level
+    array (null where an element is not an object, keeping positions), or
+    the lone document; null for any other body."""
+    elements = F.transform(
+        F.from_json(body, T.ArrayType(T.StringType())),
+        lambda e: F.when(_is_object(e), F.from_json(e, schema)),
     )
+    return F.when(_is_array(body), elements).when(_is_object(body), F.array(F.from_json(body, schema)))
 
 
 def _battles(doc: Column) -> Column:
@@ -134,12 +144,9 @@ def parse_documents(files: DataFrame, with_status: bool = True, keep_body: bool
     blank = _is_blank(body)
     keep = [c for c in files.columns if c != _BODY or keep_body]
     period = period_from_path("source_file").alias("period")
-    if not with_status:
-        # Invalid JSON parses to a document whose info and data are both
-        # null, which loads nothing, so loading needs no separate validity
-        # pass over the text.
-        return files.select(*keep, period, F.when(~blank, _documents(body, SNAPSHOT_SCHEMA)).alias("docs"))
     valid = ~blank & _is_json(body)
+    if not with_status:
+        return files.select(*keep, period, F.when(valid, _documents(body, SNAPSHOT_SCHEMA)).alias("docs"))
     out = files.select(
         *keep,
         period,
@@ -155,7 +162,7 @@ def parse_documents(files: DataFrame, with_status: bool = True, keep_body: bool
         F.exists(F.zip_with(docs, raw, _document_mistyped), lambda f: F.coalesce(f, F.lit(False))),
         F.lit(False),
     )
-    no_header = _exists(docs, lambda d: _battles(d).isNull())
+    no_header = _exists(docs, lambda d: d.isNotNull() & _battles(d).isNull())
     status = (
         F.when(F.col("_blank"), "empty")
         .when(~F.col("_valid"), "corrupt")
@@ -166,10 +173,10 @@ def parse_documents(files: DataFrame, with_status: bool = True, keep_body: bool
         .when(~is_valid_period("period"), "bad_period")
         .otherwise("ok")
     )
-    n_rows = F.when(
-        F.col("_valid"),
+    n_rows = F.coalesce(
         F.aggregate(docs, F.lit(0).cast("bigint"), lambda acc, d: acc + _loaded_entries(d)),
-    ).otherwise(F.lit(0).cast("bigint"))
+        F.lit(0).cast("bigint"),
+    )
     return out.select(*keep, "period", "docs", status.alias("status"), n_rows.alias("n_rows"))
 
 
@@ -225,8 +232,10 @@ def snapshot_documents(files: DataFrame) -> DataFrame:
             T.StructField("data", T.MapType(T.StringType(), T.StringType())),
         ]
     )
-    docs = files.where(valid).select(
-        "source_file", F.posexplode(_documents(body, schema)).alias("doc_index", "doc")
+    docs = (
+        files.where(valid)
+        .select("source_file", F.posexplode(_documents(body, schema)).alias("doc_index", "doc"))
+        .where(F.col("doc").isNotNull())
     )
     doc = F.col("doc")
     return docs.select(
