@@ -269,7 +269,7 @@ def test_replace_is_idempotent(spark, sf001):
 
 def test_read_real_folder(spark):
     folder = tempfile.mkdtemp(prefix="intake-")
-    bodies = {p: b for p, b, _ in ODD_BODIES if b}
+    bodies = {p: b for p, b, _ in ODD_BODIES}
     for name, body in bodies.items():
         with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
             fh.write(body)
@@ -280,3 +280,6 @@ def test_read_real_folder(spark):
     actual = [_spark_row(r) for r in snapshots.snapshot_rows(files).collect()]
     expected = [_model_row(r) for p, b in bodies.items() for r in model.load_rows(p, b)]
     assert_same_rows(actual, expected)
+    statuses = {r["source_file"]: r["status"] for r in snapshots.snapshot_status(files).collect()}
+    assert statuses == {p: model.status(p, b)[0] for p, b in bodies.items()}
+    assert statuses["2024-04_empty.json"] == "empty"

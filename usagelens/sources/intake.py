@@ -61,21 +61,33 @@ def read_intake_folder(spark: SparkSession, folder: str, pattern: str = "*.json"
     """Read a real folder of snapshot files, one row per file with its whole
     text as ``body``; non-recursive, so files in subfolders are not read.
 
-    Returns the same (source_file, body, size_bytes) shape that
+    Returns the same (source_file, path, body, size_bytes) shape that
     :func:`eligible_files` gives for the intake table, so both feed the same
-    parser. File names come back as stored (not URL-encoded).
+    parser. A whole-text scan yields no row for a zero-byte file, so the
+    scanned bodies are joined onto the file listing Spark already made for
+    the scan: such files come back with an empty body. File names are
+    returned as stored (not URL-encoded).
     """
-    files = (
+    scan = (
         spark.read.option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", False)
         .text(folder, wholetext=True)
-        .select(
-            F.col("value").alias("body"),
-            F.col("_metadata.file_name").alias("encoded_name"),
-            F.col("_metadata.file_size").alias("size_bytes"),
-        )
     )
+    bodies = scan.select(
+        F.col("value").alias("body"),
+        F.col("_metadata.file_name").alias("encoded_name"),
+        F.col("_metadata.file_size").alias("size_bytes"),
+    )
+    listed = spark.createDataFrame(
+        [(uri.rsplit("/", 1)[-1],) for uri in scan.inputFiles()], "encoded_name string"
+    )
+    files = listed.join(bodies, "encoded_name", "left")
     # Spark hands file names back URL-encoded; '+' is literal in a path, so it
     # is protected before decoding.
     name = F.url_decode(F.replace(F.col("encoded_name"), F.lit("+"), F.lit("%2B")))
-    return files.select(name.alias("source_file"), name.alias("path"), "body", "size_bytes")
+    return files.select(
+        name.alias("source_file"),
+        name.alias("path"),
+        F.coalesce(F.col("body"), F.lit("")).alias("body"),
+        F.coalesce(F.col("size_bytes"), F.lit(0).cast("bigint")).alias("size_bytes"),
+    )
