@@ -130,15 +130,17 @@ def teammate_pagerank(
     damping: float = DAMPING,
     tolerance: float = 1e-8,
     max_iterations: int = 300,
+    check_every: int = 3,
 ) -> DataFrame:
     """(entity, pagerank): weighted PageRank of the teammate graph.
 
     Edge a -> b carries w(a, b) / W(a) for w(a, b) > 0; nodes without edges
     out spread their rank evenly over all N nodes. Power iteration until the
-    largest relative change falls below ``tolerance``. Each iteration is one
-    join of ranks with the (partitioned) edge list and one aggregation by
-    destination; the dangling mass is a single number carried to the next
-    iteration.
+    largest relative change falls below ``tolerance`` (tested every
+    ``check_every`` rounds). Each round joins the ranks with the edge list
+    (partitioned by source) and aggregates by destination; the dangling mass
+    is a scalar subquery of the same plan, so no value travels through the
+    Spark driver between rounds. Every round is checkpointed.
     """
     nodes = ensure_checkpoint_dir(teammate_nodes(usage)).checkpoint()
     n = nodes.count()
@@ -158,9 +160,9 @@ def teammate_pagerank(
         .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling"), F.lit(1.0 / n).alias("pr"))
         .checkpoint()
     )
-    dangling_mass = ranks.where("dangling").agg(F.sum("pr")).first()[0] or 0.0
     base = (1.0 - damping) / n
-    for _ in range(max_iterations):
+    for iteration in range(max_iterations):
+        dangling_mass = F.coalesce(ranks.where("dangling").select(F.sum("pr")).scalar(), F.lit(0.0))
         contrib = (
             edges.join(ranks.select(F.col("node").alias("src"), "pr"), "src")
             .groupBy("dst")
@@ -171,19 +173,19 @@ def teammate_pagerank(
             .select(
                 "node",
                 "dangling",
-                (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.lit(dangling_mass / n))).alias("pr"),
+                (
+                    F.lit(base)
+                    + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + dangling_mass / F.lit(float(n)))
+                ).alias("pr"),
                 ranks["pr"].alias("_prev"),
             )
             .checkpoint()
         )
-        stats = new.agg(
-            F.max(F.abs(F.col("pr") - F.col("_prev")) / F.col("pr")).alias("change"),
-            F.sum(F.when(F.col("dangling"), F.col("pr"))).alias("dangling"),
-        ).first()
         ranks = new.drop("_prev")
-        dangling_mass = stats["dangling"] or 0.0
-        if stats["change"] is None or stats["change"] < tolerance:
-            break
+        if iteration % check_every == check_every - 1:
+            change = new.agg(F.max(F.abs(F.col("pr") - F.col("_prev")) / F.col("pr"))).first()[0]
+            if change is None or change < tolerance:
+                break
     return ranks.select(F.col("node").alias("entity"), F.col("pr").alias("pagerank"))
 
 
