@@ -141,3 +141,17 @@ def test_invariants(spark, golden):
     assert rows(usage.total_usage(twice)) == [(e, 2 * t) for e, t in rows(usage.total_usage(golden))]
     assert rows(usage.distinct_entity_count(twice)) == rows(usage.distinct_entity_count(golden))
     assert rows(usage.mean_usage(twice)) == approx(rows(usage.mean_usage(golden)))
+
+
+def test_teammate_synergy(golden):
+    from usagelens.operators.teammates import teammate_synergy
+
+    got = {(r["entity"], r["teammate"]): r for r in teammate_synergy(golden).collect()}
+    # Alpha lists Beta with 40 + 5 = 45 over 145 teams; Beta's mean ratio is
+    # 0.6, so 30% of all teams carry it and the lift is (45 / 145) / 0.3.
+    ab = got[("Alpha", "Beta")]
+    assert ab["together"] == 45.0 and ab["teams"] == 145
+    assert ab["base_share"] == pytest.approx(0.3)
+    assert ab["lift"] == pytest.approx((45 / 145) / 0.3)
+    # Gamma's base share is 0.1 / 2 = 0.05 of all teams.
+    assert got[("Alpha", "Gamma")]["lift"] == pytest.approx((10 / 145) / 0.05)

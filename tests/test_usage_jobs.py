@@ -57,6 +57,7 @@ CASES = [
     (J.mutual_top_teammates, J.MUTUAL_TOP_TEAMMATES_SQL, False),
     (J.teammate_triangles, J.TEAMMATE_TRIANGLES_SQL, False),
     (J.format_usage_ranking, J.FORMAT_USAGE_RANKING_SQL, False),
+    (J.teammate_synergy, J.TEAMMATE_SYNERGY_SQL, False),
     (J.cutoff_usage_comparison, J.CUTOFF_USAGE_COMPARISON_SQL, True),
 ]
 

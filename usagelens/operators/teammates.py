@@ -218,3 +218,38 @@ def teammate_triangles(usage: DataFrame, min_weight: float = DEFAULT_MIN_WEIGHT)
     closed = wedges.join(pairs, (F.col("v1") == F.col("a")) & (F.col("v2") == F.col("b")), "left_semi")
     trio = F.sort_array(F.array("u", "v1", "v2"))
     return closed.select(trio[0].alias("entity_a"), trio[1].alias("entity_b"), trio[2].alias("entity_c"))
+
+
+def teammate_synergy(usage: DataFrame) -> DataFrame:
+    """(entity, teammate, together, teams, conditional_share, base_share,
+    lift): how much more often a teammate joins an entity's teams than its
+    overall usage predicts.
+
+    ``together`` is w(entity, teammate), ``teams`` the entity's summed raw
+    count, ``conditional_share`` = together / teams (share of the entity's
+    teams that carry the teammate), ``base_share`` the teammate's mean usage
+    ratio / 2 (share of all teams that carry it) and ``lift`` their quotient;
+    above 1 the pair is chosen together more than chance. Pairs whose entity
+    has no counted teams, or whose teammate has no usage, are left out. Every
+    input is a partial aggregation keyed by entity or pair, joined on names.
+    """
+    pairs = teammate_weights(usage).select(
+        F.col("src").alias("entity"), F.col("dst").alias("teammate"), F.col("weight").alias("together")
+    )
+    teams = usage.groupBy("entity").agg(F.sum("raw_count").alias("teams"))
+    base = usage.groupBy(F.col("entity").alias("teammate")).agg(
+        (F.avg("usage_ratio") / F.lit(2.0)).alias("base_share")
+    )
+    joined = pairs.join(teams, "entity").join(base, "teammate").where(
+        (F.col("teams") > 0) & (F.col("base_share") > 0) & F.col("together").isNotNull()
+    )
+    conditional = F.col("together") / F.col("teams").cast("double")
+    return joined.select(
+        "entity",
+        "teammate",
+        "together",
+        "teams",
+        conditional.alias("conditional_share"),
+        "base_share",
+        (conditional / F.col("base_share")).alias("lift"),
+    )

@@ -830,3 +830,19 @@ def cutoff_usage_comparison(spark: SparkSession, tables_dir: str, entity: str |
     """One entity's mean usage at each rating cutoff, per format and period."""
     u = _usage(spark, tables_dir)
     return formats.cutoff_usage_comparison(u, _entity(u, entity))
+
+
+TEAMMATE_SYNERGY_SQL = f"""
+WITH w AS ({_WEIGHTS}),
+t AS (SELECT entity, sum(raw_count) AS teams FROM usage_history GROUP BY entity),
+b AS (SELECT entity AS teammate, avg(usage_ratio) / 2 AS base_share FROM usage_history GROUP BY entity)
+SELECT w.src AS entity, w.dst AS teammate, w.weight AS together, CAST(t.teams AS BIGINT) AS teams,
+       w.weight / t.teams AS conditional_share, b.base_share, w.weight / t.teams / b.base_share AS lift
+FROM w JOIN t ON t.entity = w.src JOIN b ON b.teammate = w.dst
+WHERE t.teams > 0 AND b.base_share > 0 AND w.weight IS NOT NULL
+"""
+
+
+def teammate_synergy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Teammates chosen with each entity more often than their usage predicts."""
+    return teammates.teammate_synergy(_usage(spark, tables_dir))
