@@ -28,8 +28,14 @@ def spread_narrow_input(df: DataFrame) -> DataFrame:
     a shuffle only where one task would otherwise do all the work. Filters
     and column pruning still reach the scan below the exchange.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the scan's partitions (Spark Connect)
+        # keep the scan as it is.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
