@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from usagelens.operators import approx, facets, formats, quality, teammates, timeseries, usage
 from usagelens.plans import defaults
 from usagelens.sources.storage import shared_work_dir
-from usagelens.sources.tables import read_table, read_usage, read_usage_table
+from usagelens.sources.tables import read_table, read_usage
 from usagelens.schema import USAGE_SCHEMA
 
 # The default period range of monthly series and range queries: November
@@ -792,11 +792,6 @@ def approx_move_heavy_hitters(spark: SparkSession, tables_dir: str, min_share: f
     return approx.approx_move_heavy_hitters(_usage(spark, tables_dir), min_share)
 
 
-def usage_table_at(spark: SparkSession, path: str) -> DataFrame:
-    """Open a stored usage table (a file or a period-partitioned folder)."""
-    return read_usage_table(spark, path)
-
-
 # -- formats and rating cutoffs -----------------------------------------------------
 
 _FORMAT = "nullif(regexp_extract(source_file, '^(?:[^_]*_)?([^-_]+)-([0-9]+)-', 1), '')"

@@ -51,14 +51,6 @@ def _run(query_builder, checkpoint: str, target: str, partition_by: str | None =
 
 
 ARRIVAL_ROW_SCHEMA = T.StructType(USAGE_SCHEMA.fields + [T.StructField("delivery_id", T.LongType())])
-DELIVERY_STATUS_SCHEMA = T.StructType(
-    [
-        T.StructField("delivery_id", T.LongType()),
-        T.StructField("source_file", T.StringType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("n_rows", T.LongType()),
-    ]
-)
 
 
 def stream_snapshot_arrivals(
