@@ -8,7 +8,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tests.conftest import duck
+import os
+
+from tests.conftest import data_root, duck
 from usagelens.operators import teammates
 from usagelens.plans import usage_jobs as J
 
@@ -30,8 +32,13 @@ def _graph(tables_dir):
     return nodes, weights
 
 
-def test_components_match_union_find(spark, sf001):
-    nodes, weights = _graph(sf001)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request):
+    return os.path.join(data_root(), request.param)
+
+
+def test_components_match_union_find(spark, tables):
+    nodes, weights = _graph(tables)
     parent = {n: n for n in nodes}
 
     def find(x):
@@ -49,7 +56,7 @@ def test_components_match_union_find(spark, sf001):
     for n in nodes:
         members[find(n)].append(n)
     expected = {n: min(group) for group in members.values() for n in group}
-    got = {r["entity"]: r["component"] for r in J.teammate_graph_components(spark, sf001).collect()}
+    got = {r["entity"]: r["component"] for r in J.teammate_graph_components(spark, tables).collect()}
     assert got == expected
 
 
@@ -62,8 +69,8 @@ def test_components_on_a_long_chain(spark):
     assert got == {**{n: "a00" for n in names}, "zz": "zz"}
 
 
-def test_pagerank_matches_power_iteration(spark, sf001):
-    nodes, weights = _graph(sf001)
+def test_pagerank_matches_power_iteration(spark, tables):
+    nodes, weights = _graph(tables)
     index = {n: i for i, n in enumerate(nodes)}
     n = len(nodes)
     out = np.zeros((n, n))
@@ -80,7 +87,7 @@ def test_pagerank_matches_power_iteration(spark, sf001):
             pr = new
             break
         pr = new
-    got = {r["entity"]: r["pagerank"] for r in J.teammate_pagerank(spark, sf001).collect()}
+    got = {r["entity"]: r["pagerank"] for r in J.teammate_pagerank(spark, tables).collect()}
     assert set(got) == set(nodes)
     assert sum(got.values()) == pytest.approx(1.0, rel=1e-6)
     for name, value in got.items():

@@ -4,12 +4,13 @@ and held-out checks on rows the tests build."""
 from __future__ import annotations
 
 import math
+import os
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
-from tests.conftest import duck
+from tests.conftest import data_root, duck
 from usagelens.operators import approx, models, similarity
 from usagelens.plans import model_jobs as M
 from usagelens.plans import usage_jobs as J
@@ -22,10 +23,11 @@ FROM (SELECT entity, unnest(map_entries(moves)) AS e FROM usage_history) GROUP B
 """
 
 
-@pytest.mark.parametrize("block_size", [64, 4096])
-def test_move_similarity_matches_brute_force(spark, sf001, block_size):
+@pytest.mark.parametrize("sf,block_size", [("sf0.01", 64), ("sf0.01", 4096), ("odd", 100)])
+def test_move_similarity_matches_brute_force(spark, sf, block_size):
+    tables = os.path.join(data_root(), sf)
     vectors = defaultdict(dict)
-    for entity, move, weight in duck(sf001).execute(MOVE_VECTORS_SQL).fetchall():
+    for entity, move, weight in duck(tables).execute(MOVE_VECTORS_SQL).fetchall():
         if weight is not None and weight != 0:
             vectors[entity][move] = weight
     names = sorted(e for e, v in vectors.items() if math.sqrt(sum(w * w for w in v.values())) > 0)
@@ -38,7 +40,7 @@ def test_move_similarity_matches_brute_force(spark, sf001, block_size):
     mat /= np.linalg.norm(mat, axis=1)[:, None]
     sims = mat @ mat.T
     k = 5
-    got = similarity.entity_move_similarity(read_usage(spark, sf001), k=k, block_size=block_size).collect()
+    got = similarity.entity_move_similarity(read_usage(spark, tables), k=k, block_size=block_size).collect()
     by_entity = defaultdict(list)
     for r in got:
         by_entity[r["entity"]].append((r["rank"], r["other"], r["similarity"]))
