@@ -201,3 +201,25 @@ def test_approx_operators_on_odd_rows(spark):
     assert distinct[0]["n_entities_est"] == 2.0
     q = approx.approx_usage_quantiles(usage).collect()
     assert q[0]["n_values"] == 2 and q[0]["p50"] == 0.5
+
+
+@pytest.mark.parametrize("block_size", [16, 1024])
+def test_unused_item_scores_match_brute_force(spark, sf001, block_size):
+    model, indexed = models.item_factor_model(read_usage(spark, sf001))
+    got = models.unused_item_scores(model, indexed, k=3, block_size=block_size).collect()
+    users = {r["id"]: np.array(r["features"]) for r in model.userFactors.collect()}
+    items = {r["id"]: np.array(r["features"]) for r in model.itemFactors.collect()}
+    used = defaultdict(set)
+    for r in indexed.select("user", "product").collect():
+        used[r["user"]].add(r["product"])
+    by_user = defaultdict(list)
+    for r in got:
+        by_user[r["user"]].append((r["rank"], r["product"], r["score"]))
+    assert set(by_user) == set(used)
+    for user, rows in by_user.items():
+        scored = sorted((-float(users[user] @ items[p]), p) for p in items if p not in used[user])[:3]
+        rows.sort()
+        assert [r[0] for r in rows] == list(range(1, len(scored) + 1))
+        for (_, product, score), (neg, expected) in zip(rows, scored):
+            assert score == pytest.approx(-neg, rel=1e-5, abs=1e-6)
+            assert product not in used[user]

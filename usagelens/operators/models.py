@@ -5,6 +5,8 @@ aggregate functions."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer, StringIndexer
 from pyspark.ml.functions import array_to_vector
@@ -65,17 +67,44 @@ def entity_clusters_by_moves(usage: DataFrame, k: int = DEFAULT_CLUSTERS, seed:
     )
 
 
-def item_recommendations(
-    usage: DataFrame, k: int = DEFAULT_SUGGESTIONS, rank: int = 10, seed: int = 7
-) -> DataFrame:
-    """(entity, rank, item, score): the k items each entity does not use yet
-    that implicit-feedback ALS, trained on every entity's summed item
-    weights, scores highest.
+SCORE_SCHEMA = "user int, product int, score double"
 
-    ALS scores every item for an entity; asking for k plus the largest
-    number of items any entity already uses guarantees that the k best
-    unused items are among the candidates, so the exclusion is exact.
-    """
+
+def _block_scores(k: int):
+    """Score one block of entities against one block of items: factor dot
+    products with numpy, items the entity already uses masked out, and the
+    k best kept per entity (ties by item index)."""
+
+    def score(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+        if users.empty or items.empty:
+            return pd.DataFrame({"user": [], "product": [], "score": []})
+        u = np.vstack(users["features"].to_numpy())
+        v = np.vstack(items["features"].to_numpy())
+        scores = u @ v.T
+        product_ids = items["id"].to_numpy()
+        column = {p: j for j, p in enumerate(product_ids)}
+        for i, used in enumerate(users["used"]):
+            for p in used:
+                j = column.get(p)
+                if j is not None:
+                    scores[i, j] = -np.inf
+        out_u, out_p, out_s = [], [], []
+        for i, user in enumerate(users["id"].to_numpy()):
+            row = scores[i]
+            keep = np.isfinite(row)
+            order = np.lexsort((product_ids[keep], -row[keep]))[:k]
+            out_u.extend([int(user)] * len(order))
+            out_p.extend(product_ids[keep][order].tolist())
+            out_s.extend(row[keep][order].tolist())
+        return pd.DataFrame({"user": out_u, "product": out_p, "score": out_s})
+
+    return score
+
+
+def item_factor_model(usage: DataFrame, rank: int = 10, seed: int = 7):
+    """Train implicit-feedback ALS on every entity's summed item weights
+    (log-scaled). Returns the model and the indexed (entity, item, user,
+    product, rating) rows it was trained on, checkpointed."""
     weights = _summed(usage, "items", "item")
     ensure_checkpoint_dir(weights)
     ent = StringIndexer(inputCol="entity", outputCol="user", stringOrderType="alphabetAsc").fit(weights)
@@ -103,16 +132,57 @@ def item_recommendations(
         seed=seed,
         coldStartStrategy="drop",
     ).fit(indexed)
-    most_used = indexed.groupBy("user").count().agg(F.max("count")).first()[0] or 0
-    recs = model.recommendForAllUsers(k + int(most_used)).select(
-        "user", F.explode("recommendations").alias("r")
-    ).select("user", F.col("r.product").alias("product"), F.col("r.rating").alias("score"))
-    unused = recs.join(indexed.select("user", "product"), ["user", "product"], "left_anti")
+    return model, indexed
+
+
+def unused_item_scores(model, indexed: DataFrame, k: int, block_size: int = 1024) -> DataFrame:
+    """(user, product, score, rank): for every entity the k best-scored items
+    it does not use yet.
+
+    Scoring every item for every entity is a product of the two factor
+    matrices; it runs as block-pair tasks (at most ``block_size`` entities by
+    ``block_size`` items each, numpy inside the task) that mask the items an
+    entity already uses and keep the k best, then a window over at most
+    (item blocks x k) candidates per entity picks the final k. No task holds
+    all entities or all items, and the exclusion is exact.
+    """
+    used = indexed.groupBy("user").agg(F.collect_list("product").alias("used"))
+    users = model.userFactors.join(used, model.userFactors["id"] == used["user"]).select("id", "features", "used")
+    n_users = users.count()
+    n_items = model.itemFactors.count()
+    user_blocks = max(1, -(-n_users // block_size))
+    item_blocks = max(1, -(-n_items // block_size))
+    left = users.select(
+        (F.col("id") % user_blocks).alias("bu"),
+        F.explode(F.sequence(F.lit(0), F.lit(item_blocks - 1))).alias("bi"),
+        "id",
+        "features",
+        "used",
+    )
+    right = model.itemFactors.select(
+        F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1))).alias("bu"),
+        (F.col("id") % item_blocks).alias("bi"),
+        "id",
+        "features",
+    )
+    candidates = (
+        left.groupBy("bu", "bi").cogroup(right.groupBy("bu", "bi")).applyInPandas(_block_scores(k), SCORE_SCHEMA)
+    )
     w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("product"))
-    top = unused.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    users = indexed.select("user", "entity").distinct()
+    return candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
+def item_recommendations(
+    usage: DataFrame, k: int = DEFAULT_SUGGESTIONS, rank: int = 10, seed: int = 7, block_size: int = 1024
+) -> DataFrame:
+    """(entity, rank, item, score): the k items each entity does not use yet
+    that implicit-feedback ALS, trained on every entity's summed item
+    weights, scores highest (see :func:`unused_item_scores`)."""
+    model, indexed = item_factor_model(usage, rank, seed)
+    top = unused_item_scores(model, indexed, k, block_size)
+    names = indexed.select("user", "entity").distinct()
     products = indexed.select("product", "item").distinct()
-    return top.join(users, "user").join(products, "product").select(
+    return top.join(names, "user").join(products, "product").select(
         "entity", F.col("rank").cast("int").alias("rank"), "item", "score"
     )
 
