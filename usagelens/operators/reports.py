@@ -148,13 +148,17 @@ def batch_report_requests(usage: DataFrame, requests: DataFrame, broadcast_rows:
     )
 
     # Mean usage percentage of every entity: per-(entity, period) partial sums
-    # first, so each request reads one row per entity and month.
+    # first, so each request reads one row per entity and month. Requests are
+    # matched to the distinct periods inside their bounds (requests x
+    # periods, both small), and the monthly sums join on the period itself.
     monthly = usage.groupBy("entity", "period").agg(
         F.sum("usage_ratio").alias("_sum"), F.count("usage_ratio").alias("_n")
     )
     top_req = req.where(F.col("report") == "top_usage").select("request_id", "start_period", "end_period")
+    periods = monthly.select("period").distinct()
+    request_periods = periods.join(side(top_req), _in_bounds()).select("request_id", "period")
     top_rows = (
-        monthly.join(side(top_req), _in_bounds())
+        monthly.join(request_periods, "period")
         .groupBy("request_id", F.col("entity").alias("label"))
         .agg(ratio_to_percent(F.try_divide(F.sum("_sum"), F.sum("_n").cast("double"))).alias("value"))
     )
