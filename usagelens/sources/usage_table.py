@@ -12,6 +12,18 @@ from pyspark.sql import functions as F
 from usagelens.schema import USAGE_COLUMNS
 
 
+def copy_usage_rows(rows: DataFrame, table: str) -> None:
+    """Write usage rows as a new period-partitioned table, rebalanced on the
+    period so each partition gets a few well-sized files."""
+    (
+        rows.select(*USAGE_COLUMNS)
+        .hint("rebalance", "period")
+        .write.mode("errorifexists")
+        .partitionBy("period")
+        .parquet(table)
+    )
+
+
 def append_usage_rows(rows: DataFrame, table: str) -> None:
     """Append usage rows to the table, partitioned by period.
 
@@ -34,9 +46,12 @@ def replace_partitions(rows: DataFrame, table: str) -> None:
 
     Dynamic partition overwrite stages the new partitions and swaps them in
     when the job commits; partitions absent from ``rows`` are not touched.
+    Rows are rebalanced on the period first, so each rewritten partition gets
+    a few well-sized files rather than one per task.
     """
     (
         rows.select(*USAGE_COLUMNS)
+        .hint("rebalance", "period")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("period")
