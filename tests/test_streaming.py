@@ -123,3 +123,24 @@ def test_usage_totals_match_batch(spark, sf001):
     stream_usage_totals(spark, src, result, ckpt)
     expected = usage.groupBy("entity").agg(F.sum("raw_count"), F.count(F.lit(1))).collect()
     assert_same_rows([tuple(r) for r in final.collect()], [tuple(r) for r in expected])
+
+
+def test_stream_jobs_read_tables_stored_as_folders(spark, sf001):
+    from usagelens.plans import stream_jobs
+
+    tables = tempfile.mkdtemp(prefix="tables-")
+    usage = read_usage(spark, sf001)
+    usage.repartition(3).write.parquet(posixpath.join(tables, "usage_history.parquet"))
+    read_landing(spark, sf001).repartition(3).write.parquet(posixpath.join(tables, "landing_files.parquet"))
+    totals = stream_jobs.stream_usage_totals(spark, tables)
+    expected = usage.groupBy("entity").agg(F.sum("raw_count"), F.count(F.lit(1))).collect()
+    assert_same_rows([tuple(r) for r in totals.collect()], [tuple(r) for r in expected])
+    single = stream_jobs.stream_snapshot_arrivals(spark, sf001).count()
+    assert stream_jobs.stream_snapshot_arrivals(spark, tables).count() == single
+
+
+def test_stream_with_nothing_arrived(spark):
+    folder = tempfile.mkdtemp(prefix="empty-stream-")
+    out = tempfile.mkdtemp(prefix="empty-out-")
+    got = stream_usage_totals(spark, folder, posixpath.join(out, "t"), posixpath.join(out, "c"))
+    assert got.count() == 0 and got.columns == ["entity", "total_count", "n_rows"]

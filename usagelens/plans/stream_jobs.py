@@ -14,10 +14,20 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from usagelens.sources.storage import shared_work_dir
+from usagelens.sources.tables import table_path
 from usagelens.streaming import arrivals, totals
 
-LANDING_FILE = "landing_files.parquet"
-USAGE_FILE = "usage_history.parquet"
+
+
+def stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """(folder, file-name pattern) to stream table ``name`` of a folder of
+    tables: a table stored as one Parquet file is streamed from the folder
+    with its file name as the pattern; a table stored as a folder of part
+    files is streamed from that folder."""
+    path = table_path(tables_dir, name)
+    files = spark.read.parquet(path).inputFiles()
+    single = len(files) == 1 and files[0].rstrip("/").endswith("/" + posixpath.basename(path))
+    return (tables_dir, posixpath.basename(path)) if single else (path, None)
 
 
 def stream_snapshot_arrivals(
@@ -26,13 +36,14 @@ def stream_snapshot_arrivals(
     """Load every snapshot delivery of the intake stream exactly once."""
     output = output or shared_work_dir(spark, "stream_snapshot_arrivals")
     checkpoint = checkpoint or posixpath.join(output, "_checkpoint")
+    folder, pattern = stream_source(spark, tables_dir, "landing_files")
     return arrivals.stream_snapshot_arrivals(
         spark,
-        tables_dir,
+        folder,
         posixpath.join(output, "usage"),
         checkpoint,
         status_table=posixpath.join(output, "delivery_status"),
-        pattern=LANDING_FILE,
+        pattern=pattern,
     )
 
 
@@ -46,15 +57,16 @@ def stream_late_snapshots(
     """Load on-time deliveries of the intake stream and set late ones aside."""
     output = output or shared_work_dir(spark, "stream_late_snapshots")
     checkpoint = checkpoint or posixpath.join(output, "_checkpoint")
+    folder, pattern = stream_source(spark, tables_dir, "landing_files")
     return arrivals.stream_late_snapshots(
         spark,
-        tables_dir,
+        folder,
         posixpath.join(output, "usage"),
         posixpath.join(output, "late"),
         checkpoint,
         lateness_days=lateness_days,
         arrivals_table=posixpath.join(output, "arrivals"),
-        pattern=LANDING_FILE,
+        pattern=pattern,
     )
 
 
@@ -64,6 +76,5 @@ def stream_usage_totals(
     """Per-entity raw-count totals kept current over the usage-row stream."""
     output = output or shared_work_dir(spark, "stream_usage_totals")
     checkpoint = checkpoint or posixpath.join(output, "_checkpoint")
-    return totals.stream_usage_totals(
-        spark, tables_dir, posixpath.join(output, "totals"), checkpoint, pattern=USAGE_FILE
-    )
+    folder, pattern = stream_source(spark, tables_dir, "usage_history")
+    return totals.stream_usage_totals(spark, folder, posixpath.join(output, "totals"), checkpoint, pattern=pattern)

@@ -16,6 +16,7 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from usagelens.functions import is_valid_period, month_index, period_from_path
 from usagelens.schema import LANDING_SCHEMA, USAGE_SCHEMA
@@ -43,6 +44,15 @@ def _snapshot_deliveries(deliveries: DataFrame) -> DataFrame:
     return deliveries.where(is_eligible_path("path")).withColumn("source_file", F.col("path"))
 
 
+def read_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What a streaming sink has committed at ``path``: nothing yet when no
+    micro-batch has run."""
+    try:
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def _run(query_builder, checkpoint: str, target: str, partition_by: str | None = None) -> None:
     writer = query_builder.writeStream.format("parquet").option("checkpointLocation", checkpoint)
     if partition_by:
@@ -80,7 +90,7 @@ def stream_snapshot_arrivals(
         "delivery_id", "source_file", "status", "n_rows"
     )
     _run(statuses, posixpath.join(checkpoint, "status"), status_table)
-    return spark.read.schema(ARRIVAL_ROW_SCHEMA).parquet(table).select(*ARRIVAL_ROW_SCHEMA.fieldNames())
+    return read_output(spark, table, ARRIVAL_ROW_SCHEMA)
 
 
 def on_time(period: Column, arrived_at: Column, lateness_days: int) -> Column:
@@ -143,4 +153,4 @@ def stream_late_snapshots(
         snapshots.parse_documents(timely, with_status=False), extra=("delivery_id",)
     )
     _run(rows, posixpath.join(checkpoint, "rows"), table, "period")
-    return spark.read.schema(ARRIVAL_SCHEMA).parquet(arrivals_table).select(*ARRIVAL_COLUMNS)
+    return read_output(spark, arrivals_table, ARRIVAL_SCHEMA)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from usagelens.schema import USAGE_SCHEMA
+from usagelens.streaming.arrivals import read_output
 
 TOTALS_SCHEMA = T.StructType(
     [
@@ -59,4 +60,4 @@ def stream_usage_totals(
         .start()
         .awaitTermination()
     )
-    return spark.read.schema(TOTALS_SCHEMA).parquet(result)
+    return read_output(spark, result, TOTALS_SCHEMA)
