@@ -73,23 +73,33 @@ def move_key_variants(usage: DataFrame) -> DataFrame:
 def teammate_reciprocity(usage: DataFrame) -> DataFrame:
     """(source_file, entity, teammate, reason) for broken teammate links within
     a file: 'no_row' when the file has no row of the teammate, 'not_listed'
-    when it has rows of the teammate but none lists the entity back."""
-    links = (
-        usage.select("source_file", "entity", F.explode(F.map_keys("teammates")).alias("teammate"))
-        .where(F.col("teammate") != F.col("entity"))
-        .distinct()
-    )
-    present = usage.select("source_file", F.col("entity").alias("teammate")).distinct()
-    no_row = links.join(present, ["source_file", "teammate"], "left_anti").withColumn(
-        "reason", F.lit("no_row")
+    when it has rows of the teammate but none lists the entity back.
+
+    Links are grouped once per file and unordered pair, which tells for each
+    direction whether it is listed; one join with the names present in each
+    file then separates missing rows from missing links back.
+    """
+    links = usage.select("source_file", F.col("entity").alias("a"), F.explode(F.map_keys("teammates")).alias("b")).where(
+        F.col("a") != F.col("b")
     )
-    back = links.select(
-        "source_file", F.col("teammate").alias("entity"), F.col("entity").alias("teammate")
+    ordered = links.select("source_file", "a", F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y"))
+    pairs = ordered.groupBy("source_file", "x", "y").agg(
+        F.max(F.col("a") == F.col("x")).alias("xy"), F.max(F.col("a") == F.col("y")).alias("yx")
     )
-    not_listed = (
-        links.join(present, ["source_file", "teammate"], "left_semi")
-        .join(back, ["source_file", "entity", "teammate"], "left_anti")
-        .withColumn("reason", F.lit("not_listed"))
+    reciprocated = F.col("xy") & F.col("yx")
+    directed = pairs.select(
+        "source_file",
+        F.inline(
+            F.array(
+                F.struct(F.col("x").alias("entity"), F.col("y").alias("teammate"), F.col("xy").alias("listed"), reciprocated.alias("back")),
+                F.struct(F.col("y").alias("entity"), F.col("x").alias("teammate"), F.col("yx").alias("listed"), reciprocated.alias("back")),
+            )
+        ),
+    ).where("listed")
+    present = usage.select("source_file", F.col("entity").alias("teammate")).distinct().withColumn("present", F.lit(True))
+    checked = directed.join(present, ["source_file", "teammate"], "left")
+    reason = F.when(F.col("present").isNull(), F.lit("no_row")).when(~F.col("back"), F.lit("not_listed"))
+    return (
+        checked.select("source_file", "entity", "teammate", reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
     )
-    cols = ["source_file", "entity", "teammate", "reason"]
-    return no_row.select(*cols).unionByName(not_listed.select(*cols))
