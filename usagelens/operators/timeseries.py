@@ -56,23 +56,17 @@ def top_entities_per_period(usage: DataFrame, n: int = 10) -> DataFrame:
 def rank_change_month_over_month(usage: DataFrame) -> DataFrame:
     """(period, entity, rank, prev_rank, rank_change) for valid periods:
     prev_rank is the rank in the calendar month before, rank_change =
-    prev_rank - rank (positive when the entity rose)."""
-    ranks = monthly_usage_ranking(usage).select("period", "entity", "rank")
-    current = ranks.where(is_valid_period("period")).withColumn("_prev", previous_period("period"))
-    prev = ranks.select(
-        F.col("period").alias("_prev"), F.col("entity").alias("_entity"), F.col("rank").alias("prev_rank")
-    )
-    joined = current.join(
-        prev,
-        (current["_prev"] == prev["_prev"]) & (current["entity"] == prev["_entity"]),
-        "left",
-    )
-    return joined.select(
-        current["period"],
-        current["entity"],
-        current["rank"],
-        F.col("prev_rank"),
-        (F.col("prev_rank") - F.col("rank")).alias("rank_change"),
+    prev_rank - rank (positive when the entity rose).
+
+    The previous month's rank comes from ``lag`` over each entity's valid
+    months, kept only when that month is the calendar month before: one
+    window over the entity's ranks instead of a self-join.
+    """
+    ranks = monthly_usage_ranking(usage).where(is_valid_period("period")).withColumn("_m", month_index("period"))
+    w = Window.partitionBy("entity").orderBy("_m")
+    prev_rank = F.when(F.lag("_m").over(w) == F.col("_m") - 1, F.lag("rank").over(w))
+    return ranks.select("period", "entity", "rank", prev_rank.alias("prev_rank")).select(
+        "period", "entity", "rank", "prev_rank", (F.col("prev_rank") - F.col("rank")).alias("rank_change")
     )
 
 
@@ -110,13 +104,22 @@ def new_entities_per_period(usage: DataFrame) -> DataFrame:
 
 def dropped_entities_per_period(usage: DataFrame) -> DataFrame:
     """(period, entity): entities with rows in the calendar month before a
-    month P that has data, and no rows in P."""
-    present = valid_rows(usage).select("period", "entity").distinct()
-    months_with_data = present.select("period").distinct()
-    carried = present.select(next_period("period").alias("period"), "entity")
-    return carried.join(months_with_data, "period", "left_semi").join(
-        present, ["period", "entity"], "left_anti"
+    month P that has data, and no rows in P.
+
+    Each entity's distinct valid months are walked in order with ``lead``:
+    where the next month it appears in is not the next calendar month, it is
+    absent from that calendar month, which counts when that month has data
+    (a semi-join with the months, one row each).
+    """
+    present = valid_rows(usage).select("period", "entity").distinct().withColumn("_m", month_index("period"))
+    w = Window.partitionBy("entity").orderBy("_m")
+    gaps = (
+        present.withColumn("_next", F.lead("_m").over(w))
+        .where(F.col("_next").isNull() | (F.col("_next") != F.col("_m") + 1))
+        .select(next_period("period").alias("period"), "entity")
     )
+    months_with_data = present.select("period").distinct()
+    return gaps.join(months_with_data, "period", "left_semi")
 
 
 def usage_presence_gaps(usage: DataFrame) -> DataFrame:
