@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from tests.conftest import assert_matches_sql
+import os
+
+import pytest
+
+from tests.conftest import assert_matches_sql, data_root
 from usagelens.operators import reports
 from usagelens.plans import model_jobs as M
 from usagelens.sources.tables import read_requests, read_usage
 
 
-def test_batch_report_requests(spark, sf001):
-    assert_matches_sql(M.batch_report_requests(spark, sf001), sf001, M.BATCH_REPORT_REQUESTS_SQL)
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1", "odd"])
+def test_batch_report_requests(spark, sf):
+    tables = os.path.join(data_root(), sf)
+    assert_matches_sql(M.batch_report_requests(spark, tables), tables, M.BATCH_REPORT_REQUESTS_SQL)
 
 
 def test_batch_report_requests_without_broadcast(spark, sf001):
@@ -17,8 +23,10 @@ def test_batch_report_requests_without_broadcast(spark, sf001):
     assert_matches_sql(df, sf001, M.BATCH_REPORT_REQUESTS_SQL)
 
 
-def test_entity_profile_report(spark, sf001):
-    assert_matches_sql(M.entity_profile_report(spark, sf001), sf001, M.ENTITY_PROFILE_REPORT_SQL)
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_entity_profile_report(spark, sf):
+    tables = os.path.join(data_root(), sf)
+    assert_matches_sql(M.entity_profile_report(spark, tables), tables, M.ENTITY_PROFILE_REPORT_SQL)
 
 
 def test_unknown_entity_profile_is_empty(spark, sf001):
