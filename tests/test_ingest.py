@@ -124,6 +124,7 @@ def odd_files(spark):
 
 def test_odd_bodies_status(spark, odd_files):
     got = {r["source_file"]: (r["status"], r["n_rows"]) for r in snapshots.snapshot_status(odd_files).collect()}
+    assert {status for status, _ in got.values()} == set(snapshots.STATUS_ORDER)
     for path, body, expected in ODD_BODIES:
         assert got[path][0] == expected, path
         assert got[path] == model.status(path, body), path

@@ -8,7 +8,10 @@ spreads over as many tasks as there are files.
 
 Rules for loading (one row per entity entry of every document):
 
-* blank or invalid bodies load nothing;
+* blank or invalid bodies load nothing (the whole body must be one strict
+  JSON value: trailing text, two documents side by side or NaN make it
+  invalid);
+* elements of a top-level array that are not objects are not documents;
 * a document with null or empty ``data``, or with 0 battles, loads nothing;
 * a repeated entity key yields one row per occurrence;
 * field names match case-sensitively; a count that is not a whole 64-bit
