@@ -85,37 +85,44 @@ def joined_pairs(usage: DataFrame, min_weight: float = DEFAULT_MIN_WEIGHT) -> Da
     return strong.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
 
 
-def connected_components(nodes: DataFrame, pairs: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(
+    nodes: DataFrame, pairs: DataFrame, max_iterations: int = 100, check_every: int = 2
+) -> DataFrame:
     """(node, component): the least node name reachable from each node.
 
     Min-label propagation with pointer jumping: each round a node takes the
     least label among itself and its neighbours, then the label of its label,
     so labels travel along paths in logarithmically many rounds on chains.
-    Every round is checkpointed to the shared checkpoint folder.
+    Each round keeps the node's previous label beside the new one and is
+    checkpointed to the shared folder; every ``check_every`` rounds the
+    checkpointed round is scanned for a changed label, and a round without
+    one is the fixed point.
     """
     ensure_checkpoint_dir(nodes)
     edges = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     ).checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_iterations):
+    for iteration in range(max_iterations):
         sent = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
+            F.col("dst").alias("node"), "label", F.lit(False).alias("own")
         )
-        spread = labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label"))
-        hop = spread.alias("s").join(
-            spread.select(F.col("node").alias("label"), F.col("label").alias("jump")), "label", "left"
+        spread = (
+            labels.select("node", "label", F.lit(True).alias("own"))
+            .unionByName(sent)
+            .groupBy("node")
+            .agg(F.min("label").alias("label"), F.min(F.when(F.col("own"), F.col("label"))).alias("old"))
         )
-        new = hop.select("node", F.least("label", F.coalesce("jump", "label")).alias("label")).checkpoint()
-        changed = (
-            new.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+        hop = spread.join(
+            spread.select(F.col("node").alias("label"), F.col("label").alias("jump")), "label", "left"
         )
-        labels = new
-        if changed == 0:
-            break
+        new = hop.select(
+            "node", F.least("label", F.coalesce("jump", "label")).alias("label"), "old"
+        ).checkpoint()
+        labels = new.select("node", "label")
+        if iteration % check_every == check_every - 1 or iteration == max_iterations - 1:
+            if new.where(F.col("label") != F.col("old")).limit(1).count() == 0:
+                break
     return labels.select(F.col("node").alias("entity"), F.col("label").alias("component"))
 
 
