@@ -54,5 +54,8 @@ def qualified(spark: SparkSession, path: str) -> str:
     (``fs.defaultFS``), which is the local one only on a single machine."""
     if "://" in path:
         return path
-    default_fs = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS") or "file:///"
-    return default_fs.rstrip("/") + "/" + posixpath.abspath(path).lstrip("/")
+    default_fs = (spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS") or "file:///").rstrip("/")
+    if default_fs.endswith(":"):
+        # A scheme without an authority, such as file:///.
+        return default_fs + "//" + posixpath.abspath(path)
+    return default_fs + posixpath.abspath(path)
