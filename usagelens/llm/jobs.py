@@ -2,12 +2,74 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from usagelens.llm.bpe import encode_texts
+from usagelens.llm.decontaminate import leaked_passages
+from usagelens.llm.languages import label_languages, train_language_model
 from usagelens.llm.near_copies import near_copy_groups
+from usagelens.llm.personal_data import KINDS, find_personal_data, learn_labelers, span_list
+from usagelens.llm.quality_rules import judge_quality
 from usagelens.llm.tables import read_table
 
+TOKENIZER = "word_bpe_49k.json"
+
+
+def held_out(id_column: str = "doc_id") -> Column:
+    """Whether a row is set aside for measuring a trained model: one in five, by its id."""
+    return F.crc32(F.col(id_column).cast("string").cast("binary")) % 5 == 0
+
+
+def tokenizer_json(folder: str | None = None, name: str = TOKENIZER) -> str:
+    """Content of a tokenizer file; the folder defaults to the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group the documents that are near copies of each other."""
     return near_copy_groups(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the benchmark items that documents hold."""
+    return leaked_passages(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict every document's language with a model trained on four fifths of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = train_language_model(docs.where(~held_out()))
+    found = label_languages(docs.select("doc_id", "text"), model, keep_text=False)
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode and decode every document; digests of both stand for the results."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return encode_texts(docs, tokenizer_json()).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded"), 256).alias("decoded_sha256"),
+    )
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and locate the personal data of every document."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = find_personal_data(docs, learn_labelers(docs)).select("doc_id", "strict", "spans")
+    return found.select(
+        "doc_id",
+        *(F.size(F.filter("strict", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS),
+        F.sha2(span_list(F.col("strict")), 256).alias("base_sha256"),
+        span_list(F.col("spans")).alias("spans"),
+    )
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judge every document by rules that adapt to its language and source."""
+    return judge_quality(read_table(spark, tables_dir, "documents"))

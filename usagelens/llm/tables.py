@@ -28,9 +28,18 @@ def saved(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _join_ids(df: DataFrame, ids: DataFrame, column: str, how: str) -> DataFrame:
+    small = ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
+    return df.join(F.broadcast(ids) if small else ids, column, how)
+
+
 def with_ids_in(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
     """Rows of ``df`` whose ``column`` occurs in ``ids`` (a saved table of
     distinct ids). Up to BROADCAST_IDS ids are sent to every executor, so wide
     rows stay where they are; more are joined by a shuffle."""
-    small = ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
-    return df.join(F.broadcast(ids) if small else ids, column, "left_semi")
+    return _join_ids(df, ids, column, "left_semi")
+
+
+def without_ids_in(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is null or doesn't occur in ``ids``; joined like with_ids_in."""
+    return _join_ids(df, ids, column, "left_anti")
