@@ -11,7 +11,7 @@ from usagelens.llm.bpe import encode_texts
 from usagelens.llm.decontaminate import leaked_passages
 from usagelens.llm.languages import label_languages, train_language_model
 from usagelens.llm.near_copies import near_copy_groups
-from usagelens.llm.personal_data import KINDS, find_personal_data, learn_labelers, span_list
+from usagelens.llm.personal_data import KINDS, count_of, find_personal_data, learn_labelers, span_list
 from usagelens.llm.quality_rules import judge_quality
 from usagelens.llm.tables import read_table
 
@@ -64,7 +64,7 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = find_personal_data(docs, learn_labelers(docs)).select("doc_id", "strict", "spans")
     return found.select(
         "doc_id",
-        *(F.size(F.filter("strict", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS),
+        *(count_of(kind, F.col("strict")).alias(f"n_{kind}") for kind in KINDS),
         F.sha2(span_list(F.col("strict")), 256).alias("base_sha256"),
         span_list(F.col("spans")).alias("spans"),
     )

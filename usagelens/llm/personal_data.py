@@ -239,9 +239,11 @@ def learn_labelers(docs: DataFrame, text_column: str = "text") -> dict[str, list
     """Classifier weights for each kind of loose candidate, learned from all of
     ``docs`` without any labels. Kinds without candidates are left out."""
     text = F.coalesce(F.col(text_column), F.lit(""))
-    all_votes = F.concat(
-        *(F.transform(_candidates(k, text), lambda m, k=k: F.struct(F.lit(k).alias("kind"), m["votes"].alias("votes"))) for k in LOOSE)
-    )
+
+    def votes(kind: str) -> Column:
+        return F.transform(_candidates(kind, text), lambda m: F.struct(F.lit(kind).alias("kind"), m["votes"].alias("votes")))
+
+    all_votes = F.concat(*map(votes, LOOSE))
     rows = docs.select(F.explode(all_votes).alias("c")).groupBy("c.kind", "c.votes").count().collect()
     return {
         k: _classifier(counts) for k in LOOSE if (counts := {tuple(r["votes"]): r["count"] for r in rows if r["kind"] == k})
@@ -250,10 +252,9 @@ def learn_labelers(docs: DataFrame, text_column: str = "text") -> dict[str, list
 
 def _added_spans(text: Column, strict: Column, weights: dict[str, list[float]]) -> Column:
     """Loose candidates that the classifier accepts and that touch no strict span."""
-    found = [F.array().cast(SPANS)]
-    for kind, (bias, *rest) in weights.items():
 
-        def accepted(m: Column, bias: float = bias, rest: list[float] = rest) -> Column:
+    def added(kind: str, bias: float, rest: list[float]) -> Column:
+        def accepted(m: Column) -> Column:
             score = F.lit(bias)
             for k in range(len(rest) // 2):
                 vote = F.get(m["votes"], F.lit(k))
@@ -262,8 +263,9 @@ def _added_spans(text: Column, strict: Column, weights: dict[str, list[float]])
                 strict, lambda s: (s["start"] < m["stop"]) & (m["start"] < s["stop"])
             )
 
-        found.append(_tagged(kind, F.filter(_candidates(kind, text), accepted)))
-    return F.concat(*found)
+        return _tagged(kind, F.filter(_candidates(kind, text), accepted))
+
+    return F.concat(F.array().cast(SPANS), *(added(kind, w[0], w[1:]) for kind, w in weights.items()))
 
 
 def find_personal_data(docs: DataFrame, weights: dict[str, list[float]], text_column: str = "text") -> DataFrame:
@@ -283,6 +285,11 @@ def find_personal_data(docs: DataFrame, weights: dict[str, list[float]], text_co
     return docs.select(*kept, both.alias("_found")).select(*kept, "_found.strict", "_found.spans")
 
 
+def count_of(kind: str, spans: Column) -> Column:
+    """Number of spans of a kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def span_list(spans: Column) -> Column:
     """Spans as text: kind:start:stop, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
