@@ -136,7 +136,7 @@ def _encoder(tokenizer_json: str) -> ChunkEncoder:
     return _encoders[key]
 
 
-def _encoded(tokenizer_json: str) -> Callable:
+def _encoded(tokenizer_json: str, decode: bool) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_json)
         for batch in batches:
@@ -149,7 +149,7 @@ def _encoded(tokenizer_json: str) -> Callable:
                 ids = encoder.encode([text or "" for text in part.column("text").to_pylist()])
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 values = pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32))
-                decoded = pa.array([encoder.decode(i) for i in ids], pa.string())
+                decoded = pa.array([encoder.decode(i) if decode else None for i in ids], pa.string())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("row"), pa.ListArray.from_arrays(pa.array(ends), values), decoded],
                     ["row", "ids", "decoded"],
@@ -159,9 +159,9 @@ def _encoded(tokenizer_json: str) -> Callable:
     return run
 
 
-def encode_texts(docs: DataFrame, tokenizer_json: str, text_column: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_json: str, text_column: str = "text", decode: bool = True) -> DataFrame:
     """The columns of ``docs`` but the text, with ``ids`` (token ids of the
-    whole text) and ``decoded`` (the text of these ids).
+    whole text) and, unless ``decode`` is off, ``decoded`` (the text of these ids).
 
     ``tokenizer_json`` is the content of a tokenizer file of the tokenizers
     library; its truncation and padding are not applied. Null counts as an
@@ -173,5 +173,5 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, text_column: str = "text"
     text = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
     packed = docs.select(row.alias("row"), text.alias("text"), F.length(text).cast("long").alias("chars"))
     kind = packed.schema["row"].dataType.simpleString()
-    found = packed.mapInArrow(_encoded(tokenizer_json), f"row {kind}, ids array<int>, decoded string")
-    return found.select(*(F.col(f"row.c{i}").alias(c) for i, c in enumerate(rest)), "ids", "decoded")
+    found = packed.mapInArrow(_encoded(tokenizer_json, decode), f"row {kind}, ids array<int>, decoded string")
+    return found.select(*(F.col(f"row.c{i}").alias(c) for i, c in enumerate(rest)), "ids", *(["decoded"] if decode else []))

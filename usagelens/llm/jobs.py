@@ -8,14 +8,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.llm.bpe import encode_texts
+from usagelens.llm.chats import chat_transcripts
 from usagelens.llm.decontaminate import leaked_passages
 from usagelens.llm.languages import label_languages, train_language_model
+from usagelens.llm.main_text import extract_main_text
 from usagelens.llm.near_copies import near_copy_groups
 from usagelens.llm.personal_data import KINDS, count_of, find_personal_data, learn_labelers, span_list
 from usagelens.llm.quality_rules import judge_quality
+from usagelens.llm.quality_votes import score_quality, train_vote_model
 from usagelens.llm.tables import read_table
+from usagelens.llm.web_archive import read_archives, write_archives
 
 TOKENIZER = "word_bpe_49k.json"
+LOW_QUALITY = 0.3
 
 
 def held_out(id_column: str = "doc_id") -> Column:
@@ -73,3 +78,36 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge every document by rules that adapt to its language and source."""
     return judge_quality(read_table(spark, tables_dir, "documents"))
+
+
+def article_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document by the labelled documents most similar to it in form."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
+    model = train_vote_model(docs.where(~held_out()).join(labels, "doc_id"))
+    return score_quality(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= LOW_QUALITY).cast("int").alias("predicted")
+    )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every web page to archives and read their records back."""
+    records = read_archives(write_archives(read_table(spark, tables_dir, "pages")))
+    return records.select(
+        F.col("page").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
+
+
+def chats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Render the conversations that no longer one contains."""
+    return chat_transcripts(read_table(spark, tables_dir, "conversations"))

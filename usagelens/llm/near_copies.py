@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from usagelens.llm.tables import saved, with_ids_in
+from usagelens.llm.tables import saved, with_ids_in, without_ids_in
 from usagelens.llm.words import mix, shingle_sets
 from usagelens.operators.components import component_labels
 
@@ -333,3 +333,20 @@ def near_copy_groups(
     return sets.join(found, "id", "left").select(
         F.col("id").alias(id_column), "n_shingles", F.coalesce("component", "id").alias("component_id")
     )
+
+
+def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` with only the document of the least id from every group of near copies.
+
+    Of rows that share an id one stays. Rows without an id and texts without
+    words are in no group and stay.
+    """
+    groups = saved(near_copy_groups(docs, id_column, text_column).where(F.col(id_column).isNotNull()))
+    copies = saved(groups.where(F.col(id_column) != F.col("component_id")).select(id_column).distinct())
+    kept = without_ids_in(docs, copies, id_column)
+    repeated = saved(groups.groupBy(id_column).count().where("count > 1").select(id_column))
+    if repeated.isEmpty():
+        return kept
+    return without_ids_in(kept, repeated, id_column).unionByName(
+        with_ids_in(kept, repeated, id_column).dropDuplicates([id_column])
+    )

@@ -43,3 +43,9 @@ def with_ids_in(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
 def without_ids_in(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
     """Rows of ``df`` whose ``column`` is null or doesn't occur in ``ids``; joined like with_ids_in."""
     return _join_ids(df, ids, column, "left_anti")
+
+
+def joined_by_id(df: DataFrame, facts: DataFrame, column: str) -> DataFrame:
+    """``df`` with the columns of ``facts`` (a saved table with one row for each
+    id it has), null where it has none; joined like with_ids_in."""
+    return _join_ids(df, facts, column, "left")
