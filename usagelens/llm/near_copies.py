@@ -12,7 +12,8 @@ sketch and then on the sets themselves.
 Groups of any size are handled without listing their pairs. Equal sets are
 joined first and stand for one row from then on. The documents of a block are
 compared with the least of them; after that only documents that are still in
-different components are compared with each other. Blocks shared by very many
+different components are compared with each other, in large groups by their
+sketches, a bounded number of documents at a time. Blocks shared by very many
 documents, such as those made of a common licence line, are skipped where the
 number of blocks in agreement guarantees another one.
 """
@@ -37,6 +38,7 @@ SIMILARITY = Fraction(4, 5)
 BAND_GROWTH = 1.7
 SPARE_BLOCKS = 0.25
 COMMON_BLOCK = 32
+COMPARED_TOGETHER = 2_000
 REMEMBERED_SETS = 200_000
 
 _SALT = np.uint64(0xD6E8FEB86659FD93)
@@ -91,8 +93,8 @@ def _bands_of(size: int, bands: list[Band]) -> list[Band]:
 
 
 def _packed_sketch(hashes: np.ndarray) -> bytes:
-    """Parity sketch with two to four bits for each shingle, packed."""
-    bits = max(64, 1 << int(2 * len(hashes) - 1).bit_length())
+    """Parity sketch with four to eight bits for each shingle, packed."""
+    bits = max(64, 1 << int(4 * len(hashes) - 1).bit_length())
     odd = np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(bool), bitorder="little").tobytes()
 
@@ -197,6 +199,49 @@ def _sketches_close(similarity: Fraction) -> Callable:
     return run
 
 
+def _folded(sketches: pa.Array) -> np.ndarray:
+    """Sketches as rows of 64-bit words, all folded to the width of the narrowest."""
+    rows = [np.frombuffer(s.as_buffer(), np.uint64) for s in sketches]
+    width = min(map(len, rows))
+    return np.stack([np.bitwise_xor.reduce(r.reshape(-1, width), axis=0) for r in rows])
+
+
+def _close_in_group(similarity: Fraction) -> Callable:
+    """Rows sorted by (key, x, y) to pairs (a, b) of different components whose
+    sketches are close. A group is compared as a whole if x equals y, otherwise
+    its documents of part x with those of part y."""
+
+    def compare(group: pa.Table) -> pa.RecordBatch:
+        ids, sketches = group.column("id").combine_chunks(), _folded(group.column("sketch").combine_chunks())
+        sizes, part, component = (group.column(c).to_numpy() for c in ("n", "part", "component"))
+        x, y = group.column("x")[0].as_py(), group.column("y")[0].as_py()
+        left, right = [], []
+        for i in np.flatnonzero(part == x):
+            others = np.arange(i + 1, len(part)) if x == y else np.flatnonzero(part == y)
+            others = others[component[others] != component[i]]
+            apart = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1)
+            near = others[apart <= (sizes[others] + sizes[i]) * float((1 - similarity) / (1 + similarity)) + 1e-6]
+            left += [i] * len(near)
+            right += near.tolist()
+        return pa.RecordBatch.from_arrays([ids.take(pa.array(r, pa.int64())) for r in (left, right)], ["id", "other"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            keys = np.stack([np.asarray(batch.column(c)) for c in ("key", "x", "y")])
+            cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist(), len(batch)]
+            for a, b in zip(cuts, cuts[1:]):
+                part = batch.slice(a, b - a)
+                if held and any(held[-1].column(c)[0] != part.column(c)[0] for c in ("key", "x", "y")):
+                    yield compare(pa.Table.from_batches(held))
+                    held = []
+                held.append(part)
+        if held:
+            yield compare(pa.Table.from_batches(held))
+
+    return run
+
+
 def _sets_similar(similarity: Fraction) -> Callable:
     """Keep pairs whose sets have the asked Jaccard similarity."""
 
@@ -309,20 +354,31 @@ def near_copy_groups(
             "id", "key", F.coalesce("component", "id").alias("component")
         )
     )
-    split = (
-        placed.groupBy("key", "component")
-        .agg(F.count("*").alias("n"))
-        .groupBy("key")
-        .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
-        .where("parts > 1")
-        .drop("parts")
+    open_keys = (
+        placed.groupBy("key")
+        .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("members"))
+        .where("least != most")
+        .select("key", "members")
+    )
+    still_open = saved(placed.join(open_keys, "key"))
+    few = still_open.where(F.col("members") <= COMMON_BLOCK)
+    listed = few.alias("l").join(few.alias("r"), "key").where("l.component < r.component").select("l.id", F.col("r.id").alias("other"))
+    parts = F.ceil(F.col("members") / COMPARED_TOGETHER).cast("long")
+    many = (
+        still_open.where(F.col("members") > COMMON_BLOCK)
+        .join(known.groupBy("id").agg(F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")), "id")
+        .withColumn("part", F.pmod(F.xxhash64("id"), parts))
+        .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+        .select("key", F.least("part", "with").alias("x"), F.greatest("part", "with").alias("y"), "part", "id", "component", "n", "sketch")
+    )
+    compared = (
+        many.repartition("key", "x", "y")
+        .sortWithinPartitions("key", "x", "y")
+        .mapInArrow(_close_in_group(similarity), f"id {id_type}, other {id_type}")
     )
-    open_groups = placed.join(split, "key")
-    others = open_groups.where("component != main").select("key", F.col("id").alias("x"), F.col("component").alias("cx"))
     second_pairs = saved(
-        others.join(open_groups, "key")
-        .where("cx != component")
-        .select(F.greatest("x", "id").alias("a"), F.least("x", "id").alias("b"))
+        listed.unionByName(compared)
+        .select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b"))
         .distinct()
         .join(first_pairs, ["a", "b"], "left_anti")
     )
