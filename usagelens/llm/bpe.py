@@ -4,9 +4,10 @@ A rolling hash over the text chooses the cuts between chunks, so a passage that
 many documents share falls into the same chunks wherever it stands. A task
 encodes a chunk once and reuses its ids. A cut may go through a word, which
 would change the ids around it: the stretch across each join is therefore
-widened to white space on both sides and encoded anew. The tokenizer never
-builds a token across white space, so from there on the ids agree exactly with
-those of the whole text. Within chunks, repeated words are encoded once too.
+widened to white space on both sides and encoded anew. A tokenizer that drops
+white space never builds a token across it, so from there on the ids agree
+exactly with those of the whole text. Within chunks, repeated words are encoded
+once too. Tokenizers that keep white space get every text as a whole.
 """
 
 from __future__ import annotations
@@ -61,6 +62,8 @@ class ChunkEncoder:
         self.names = [""] * (max(names.values()) + 1)
         for name, i in names.items():
             self.names[i] = name
+        whole, *apart = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("a\n b", "a", " ", "b"))
+        self.drops_space = not apart[1] and whole == apart[0] + apart[2]
         mark = self.tokenizer.encode(f"a {MARK} a", add_special_tokens=False).ids
         self.mark = mark[1] if len(mark) == 3 else None
         self.words: dict[str, bytes] = {}
@@ -98,6 +101,8 @@ class ChunkEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text, as the tokenizer gives them without special tokens added."""
+        if not self.drops_space:
+            return [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         split = [self._parts(text) for text in texts]
         new = {part for parts in split for part in parts if part not in self.chunks}
         unknown = {word for part in new for word in part.split(" ")}
