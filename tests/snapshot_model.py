@@ -112,9 +112,8 @@ def typed_document(doc):
                 entries.append((entity, {c: None for c in ("raw_count", "usage_reported") + tuple(c for _, c in FACETS)}))
                 continue
             if not _is_object(entry):
-                entries = None
                 mistyped = True
-                break
+                entry = []
             fields = {
                 "raw_count": _long(_get(entry, "Raw count")),
                 "usage_reported": _double(_get(entry, "Usage")),

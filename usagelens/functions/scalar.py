@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 TEAMS_PER_BATTLE = 2
 
 # A well-formed period is a calendar month written YYYY-MM.
-VALID_PERIOD_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+VALID_PERIOD_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -14,6 +14,8 @@ Rules for loading (one row per entity entry of every document):
 * elements of a top-level array that are not objects are not documents;
 * a document with null or empty ``data``, or with 0 battles, loads nothing;
 * a repeated entity key yields one row per occurrence;
+* every entry is parsed on its own, so one that is not an object leaves its
+  neighbours alone (it gives a row without values);
 * field names match case-sensitively; a count that is not a whole 64-bit
   number, a non-numeric ``Usage`` or a map holding a non-number becomes null
   without affecting the rest of the entry;
@@ -34,6 +36,7 @@ from usagelens.functions import is_valid_period, period_from_path
 from usagelens.schema import (
     BATTLES_FIELD,
     DECLARED_ENTRY_FIELDS,
+    ENTRY_SCHEMA,
     FACET_FIELDS,
     RAW_COUNT_FIELD,
     RAW_ENTRY_SCHEMA,
@@ -60,6 +63,9 @@ NOTHING_LOADED = ("empty", "corrupt", "no_data", "zero_battles")
 # Column holding a file's whole text.
 _BODY = "body"
 
+# JSON as the standard has it: no single quotes, no NaN or Infinity, quoted or not.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def _is_blank(body: Column) -> Column:
     return F.coalesce(F.regexp_like(body, F.lit(r"^\s*$")), F.lit(True))
@@ -78,7 +84,7 @@ def _is_json(body: Column) -> Column:
     brackets it must read as an array of one element, so trailing text after
     a document, or two documents side by side, make it invalid."""
     wrapped = F.concat(F.lit("["), body, F.lit("]"))
-    return F.coalesce(F.json_array_length(wrapped) == 1, F.lit(False))
+    return F.coalesce(F.size(F.from_json(wrapped, T.ArrayType(T.StringType()), _STRICT)) == 1, F.lit(False))
 
 
 def _documents(body: Column, schema: T.DataType) -> Column:
@@ -86,10 +92,10 @@ def _documents(body: Column, schema: T.DataType) -> Column:
     array (null where an element is not an object, keeping positions), or
     the lone document; null for any other body."""
     elements = F.transform(
-        F.from_json(body, T.ArrayType(T.StringType())),
-        lambda e: F.when(_is_object(e), F.from_json(e, schema)),
+        F.from_json(body, T.ArrayType(T.StringType()), _STRICT),
+        lambda e: F.when(_is_object(e), F.from_json(e, schema, _STRICT)),
     )
-    return F.when(_is_array(body), elements).when(_is_object(body), F.array(F.from_json(body, schema)))
+    return F.when(_is_array(body), elements).when(_is_object(body), F.array(F.from_json(body, schema, _STRICT)))
 
 
 def _battles(doc: Column) -> Column:
@@ -100,39 +106,45 @@ def _exists(arr: Column, pred) -> Column:
     return F.coalesce(F.exists(arr, lambda x: F.coalesce(pred(x), F.lit(False))), F.lit(False))
 
 
-def _entry_mistyped(typed: Column, raw_text: Column) -> Column:
-    """True when a declared field of an entity entry holds a value of the
-    wrong type: present in the raw text but null after the typed parse."""
-    fields = F.from_json(raw_text, RAW_ENTRY_SCHEMA)
-    checks = [
-        fields.getItem(name).isNotNull() & typed.getField(name).isNull()
-        for name in DECLARED_ENTRY_FIELDS
-    ]
-    return F.coalesce(reduce(lambda a, b: a | b, checks), F.lit(False))
+def _n_entries(doc: Column) -> Column:
+    """Entries of a document's data object, repeated keys included; 0 when it is null."""
+    data = doc.getField("data")
+    return F.when(data.isNull(), F.lit(0)).otherwise(F.size(data))
+
+
+def _entry(text: Column) -> Column:
+    """The typed fields of one entity entry."""
+    return F.from_json(text, ENTRY_SCHEMA, _STRICT)
+
+
+def _entry_mistyped(text: Column) -> Column:
+    """True when an entity entry is not an object, or when a declared field of
+    it holds a value of the wrong type: present in the raw text but null after
+    the typed parse."""
+
+    def fields_mistyped(both: Column) -> Column:
+        checks = [
+            both["raw"].getItem(name).isNotNull() & both["typed"].getField(name).isNull()
+            for name in DECLARED_ENTRY_FIELDS
+        ]
+        return reduce(lambda a, b: a | b, checks)
+
+    parsed = F.struct(_entry(text).alias("typed"), F.from_json(text, RAW_ENTRY_SCHEMA, _STRICT).alias("raw"))
+    found = F.transform(F.array(parsed), fields_mistyped)[0]
+    return F.when(text.isNull(), F.lit(False)).when(~_is_object(text), F.lit(True)).otherwise(
+        F.coalesce(found, F.lit(False))
+    )
 
 
 def _document_mistyped(typed: Column, raw: Column) -> Column:
     bad_battles = raw.getField("info").getItem(BATTLES_FIELD).isNotNull() & _battles(typed).isNull()
-    bad_data = raw.getField("data").isNotNull() & typed.getField("data").isNull()
-    bad_entry = F.exists(
-        F.zip_with(
-            F.map_values(typed.getField("data")),
-            F.map_values(raw.getField("data")),
-            _entry_mistyped,
-        ),
-        lambda flag: F.coalesce(flag, F.lit(False)),
-    )
-    return F.coalesce(bad_battles, F.lit(False)) | F.coalesce(bad_data, F.lit(False)) | F.coalesce(
-        bad_entry, F.lit(False)
-    )
+    bad_entry = F.exists(F.map_values(typed.getField("data")), _entry_mistyped)
+    return F.coalesce(bad_battles, F.lit(False)) | F.coalesce(bad_entry, F.lit(False))
 
 
 def _loaded_entries(doc: Column) -> Column:
     """Rows a document loads: its data entries, unless it has 0 battles."""
-    return F.when(
-        doc.isNotNull() & ~_battles(doc).eqNullSafe(0),
-        F.coalesce(F.size(doc.getField("data")), F.lit(0)),
-    ).otherwise(F.lit(0))
+    return F.when(doc.isNotNull() & ~_battles(doc).eqNullSafe(0), _n_entries(doc)).otherwise(F.lit(0))
 
 
 def parse_documents(files: DataFrame, with_status: bool = True, keep_body: bool = False) -> DataFrame:
@@ -159,7 +171,7 @@ def parse_documents(files: DataFrame, with_status: bool = True, keep_body: bool
         F.when(valid, _documents(body, RAW_SNAPSHOT_SCHEMA)).alias("_raw"),
     )
     docs, raw = F.col("docs"), F.col("_raw")
-    no_data = ~_exists(raw, lambda d: F.size(d.getField("data")) > 0)
+    no_data = ~_exists(docs, lambda d: _n_entries(d) > 0)
     zero = _exists(docs, lambda d: _battles(d) == 0)
     mistyped = F.coalesce(
         F.exists(F.zip_with(docs, raw, _document_mistyped), lambda f: F.coalesce(f, F.lit(False))),
@@ -194,8 +206,9 @@ def rows_from_documents(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataF
             "period",
             "source_file",
             _battles(doc).alias("_battles"),
-            F.explode(doc.getField("data")).alias("entity", "_e"),
+            F.explode(doc.getField("data")).alias("entity", "_text"),
         )
+        .withColumn("_e", _entry(F.col("_text")))
     )
     e = F.col("_e")
     raw_count = e.getField(RAW_COUNT_FIELD)
@@ -229,15 +242,9 @@ def snapshot_documents(files: DataFrame) -> DataFrame:
     the number of entries of its data object, repeated keys included."""
     body = F.col(_BODY)
     valid = ~_is_blank(body) & _is_json(body)
-    schema = T.StructType(
-        [
-            SNAPSHOT_SCHEMA["info"],
-            T.StructField("data", T.MapType(T.StringType(), T.StringType())),
-        ]
-    )
     docs = (
         files.where(valid)
-        .select("source_file", F.posexplode(_documents(body, schema)).alias("doc_index", "doc"))
+        .select("source_file", F.posexplode(_documents(body, SNAPSHOT_SCHEMA)).alias("doc_index", "doc"))
         .where(F.col("doc").isNotNull())
     )
     doc = F.col("doc")
@@ -245,7 +252,7 @@ def snapshot_documents(files: DataFrame) -> DataFrame:
         "source_file",
         F.col("doc_index").cast("int").alias("doc_index"),
         _battles(doc).alias("battles"),
-        F.coalesce(F.size(doc.getField("data")), F.lit(0)).cast("bigint").alias("n_entities"),
+        _n_entries(doc).cast("bigint").alias("n_entities"),
     )
 
 
@@ -264,7 +271,7 @@ def snapshot_field_audit(files: DataFrame) -> DataFrame:
         .select("source_file", F.explode(F.col("doc").getField("data")).alias("entity", "text"))
         .select(
             "source_file",
-            F.array_distinct(F.map_keys(F.from_json("text", RAW_ENTRY_SCHEMA))).alias("fields"),
+            F.array_distinct(F.map_keys(F.from_json("text", RAW_ENTRY_SCHEMA, _STRICT))).alias("fields"),
         )
     )
     declared = F.array(*[F.lit(f) for f in DECLARED_ENTRY_FIELDS])
