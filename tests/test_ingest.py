@@ -271,6 +271,7 @@ def test_replace_is_idempotent(spark, sf001):
 def test_read_real_folder(spark):
     folder = tempfile.mkdtemp(prefix="intake-")
     bodies = {p: b for p, b, _ in ODD_BODIES}
+    bodies["_first.json"] = '{"info": {"number of battles": 4}, "data": {"X": {"Raw count": 2}}}'
     for name, body in bodies.items():
         with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
             fh.write(body)
@@ -284,3 +285,35 @@ def test_read_real_folder(spark):
     statuses = {r["source_file"]: r["status"] for r in snapshots.snapshot_status(files).collect()}
     assert statuses == {p: model.status(p, b)[0] for p, b in bodies.items()}
     assert statuses["2024-04_empty.json"] == "empty"
+
+
+def test_replacing_a_file_keeps_the_others_of_an_empty_period(spark):
+    # Names that begin with "_" have the empty period, which Parquet folders store as null.
+    def landing(count: int, names: list[str]) -> str:
+        body = f'{{"info": {{"number of battles": 10}}, "data": {{"X": {{"Raw count": {count}}}}}}}'
+        rows = [(i, name, dt.datetime(2024, 1, 1), len(body), body) for i, name in enumerate(names)]
+        folder = tempfile.mkdtemp(prefix="underscore-")
+        spark.createDataFrame(rows, LANDING_SCHEMA).write.parquet(posixpath.join(folder, "landing_files.parquet"))
+        return folder
+
+    table = posixpath.join(tempfile.mkdtemp(prefix="table-"), "usage")
+    ingest_jobs.load_snapshot_folder(spark, landing(1, ["_a.json", "_b.json"]), table)
+    for _ in range(2):
+        merged = ingest_jobs.replace_snapshot_deliveries(spark, landing(5, ["_a.json"]), table)
+        found = sorted((r["source_file"], r["raw_count"], r["period"]) for r in merged.collect())
+        assert found == [("_a.json", 5, ""), ("_b.json", 1, "")]
+
+
+def test_loads_are_recorded_once_after_a_stop(spark, sf001):
+    table = _writable_copy(spark, sf001)
+    state = posixpath.join(tempfile.mkdtemp(prefix="state-"), "s")
+    files = intake.eligible_files(read_landing(spark, sf001))
+    known = read_usage_table(spark, table).select("source_file").distinct()
+    # A stop after the append and before the record.
+    append_usage_rows(snapshots.snapshot_rows(files.join(known, "source_file", "left_anti")), table)
+    before = read_usage_table(spark, table).count()
+    for _ in range(2):
+        assert ingest_jobs.incremental_snapshot_load(spark, sf001, table, state).count() == 0
+    assert read_usage_table(spark, table).count() == before
+    recorded = [r["source_file"] for r in spark.read.parquet(posixpath.join(state, "loaded_files")).collect()]
+    assert sorted(recorded) == sorted(r["source_file"] for r in files.select("source_file").collect())

@@ -17,18 +17,33 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from usagelens.schema import USAGE_COLUMNS
 from usagelens.sources import intake, snapshots
-from usagelens.sources.storage import ensure_checkpoint_dir, qualified, shared_work_dir
-from usagelens.sources.tables import read_landing, read_usage_table
+from usagelens.sources.storage import ensure_checkpoint_dir, open_folder, qualified, shared_work_dir
+from usagelens.sources.tables import read_landing
 from usagelens.sources.usage_table import (
     append_usage_rows,
     loaded_source_files,
     period_values,
+    read_loaded_table,
     replace_partitions,
     rows_of_files,
 )
+from usagelens.streaming.arrivals import read_output
+
+
+LOAD_RECORD_SCHEMA = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("delivery_id", T.LongType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("n_rows", T.LongType()),
+        T.StructField("load_id", T.StringType()),
+        T.StructField("loaded_at", T.TimestampType()),
+    ]
+)
 
 
 def _parsed(files: DataFrame) -> DataFrame:
@@ -90,8 +105,8 @@ def empty_snapshot_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(source_file, size_bytes, n_rows) of the snapshot files whose body is
     blank: they add no rows (n_rows is 0) and stop nothing else."""
     files = intake.eligible_files(read_landing(spark, tables_dir))
-    return snapshots.parse_documents(files, with_status=True).where(F.col("status") == "empty").select(
-        "source_file", "size_bytes", "n_rows"
+    return files.where(snapshots.is_blank("body")).select(
+        "source_file", "size_bytes", F.lit(0).cast("bigint").alias("n_rows")
     )
 
 
@@ -176,9 +191,7 @@ QUARANTINE_STATUSES = snapshots.NOTHING_LOADED
 
 def _write_bodies(folder: str):
     def write_partition(rows) -> None:
-        from pyarrow import fs
-
-        filesystem, root = fs.FileSystem.from_uri(folder)
+        filesystem, root = open_folder(folder)
         filesystem.create_dir(root, recursive=True)
         for row in rows:
             with filesystem.open_output_stream(posixpath.join(root, row["source_file"])) as out:
@@ -216,26 +229,40 @@ def incremental_snapshot_load(
     file's rows are committed as one file (see
     :func:`usagelens.sources.usage_table.append_usage_rows`), a rerun after a
     stop at any point finds every file either loaded whole or absent and
-    loads exactly the absent ones; a rerun after success loads nothing. The
-    loaded files and their statuses are recorded under ``state``. Returns the
-    rows appended by this run.
+    loads exactly the absent ones; a rerun after success loads nothing.
+
+    The files and their statuses are recorded under ``state``, each once: a
+    file that is in the table without a record, as after a stop between the
+    two writes, is recorded by the next run and not loaded again. A file that
+    gave no rows is looked at again only when a new delivery of it arrives.
+    Returns the rows appended by this run.
     """
-    state = state or posixpath.join(table.rstrip("/") + "_state")
-    files = intake.eligible_files(read_landing(spark, tables_dir))
-    existing = loaded_source_files(read_usage_table(spark, table))
-    new_files = files.join(existing, "source_file", "left_anti")
-    parsed = _parsed(new_files)
-    rows = snapshots.rows_from_documents(parsed).select(*USAGE_COLUMNS)
+    records = posixpath.join(state or table.rstrip("/") + "_state", "loaded_files")
+    known = read_output(spark, records, LOAD_RECORD_SCHEMA)
+    loaded = known.where("n_rows > 0").select("source_file").distinct()
+    seen = known.select("source_file", "delivery_id").distinct()
+    files = (
+        intake.eligible_files(read_landing(spark, tables_dir))
+        .join(loaded, "source_file", "left_anti")
+        .join(seen, ["source_file", "delivery_id"], "left_anti")
+    )
+    parsed = _parsed(files)
+    existing = ensure_checkpoint_dir(loaded_source_files(read_loaded_table(spark, table))).checkpoint()
+    new = parsed.join(existing, "source_file", "left_anti")
+    rows = snapshots.rows_from_documents(new).select(*USAGE_COLUMNS)
     append_usage_rows(rows, table)
-    load_id = uuid.uuid4().hex
+    _record_loads(parsed, records)
+    return rows
+
+
+def _record_loads(parsed: DataFrame, records: str) -> None:
     (
         parsed.select("source_file", "delivery_id", "status", "n_rows")
-        .withColumn("load_id", F.lit(load_id))
+        .withColumn("load_id", F.lit(uuid.uuid4().hex))
         .withColumn("loaded_at", F.current_timestamp())
         .write.mode("append")
-        .parquet(posixpath.join(state, "loaded_files"))
+        .parquet(records)
     )
-    return rows
 
 
 def replace_snapshot_deliveries(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -252,11 +279,11 @@ def replace_snapshot_deliveries(spark: SparkSession, tables_dir: str, table: str
     parsed = _parsed(files)
     new_rows = snapshots.rows_from_documents(parsed).select(*USAGE_COLUMNS)
     replacing = new_rows.select("source_file").distinct()
-    current = read_usage_table(spark, table)
+    current = read_loaded_table(spark, table)
     touched = period_values(rows_of_files(current, replacing, keep=True)).unionByName(
         period_values(new_rows)
     ).distinct()
     kept = rows_of_files(current.join(touched, "period", "left_semi"), replacing, keep=False)
     merged = ensure_checkpoint_dir(kept.unionByName(new_rows)).checkpoint()
     replace_partitions(merged, table)
-    return read_usage_table(spark, table)
+    return read_loaded_table(spark, table)

@@ -18,6 +18,7 @@ from usagelens.operators import approx, facets, formats, quality, teammates, tim
 from usagelens.plans import defaults
 from usagelens.sources.storage import shared_work_dir
 from usagelens.sources.tables import read_table, read_usage
+from usagelens.sources.usage_table import named_periods
 from usagelens.schema import USAGE_SCHEMA
 
 # The default period range of monthly series and range queries: November
@@ -434,7 +435,8 @@ def _write_and_read(df: DataFrame, path: str, partition_by: str | None = None) -
         df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
     else:
         df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    found = df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    return named_periods(found) if partition_by == "period" else found
 
 
 def facet_long_view(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -675,7 +677,7 @@ def drop_double_loads(spark: SparkSession, tables_dir: str, output: str | None =
     path = output or shared_work_dir(spark, "deduplicated_usage")
     deduped.hint("rebalance", "period").write.mode("overwrite").partitionBy("period").parquet(path)
     schema = T.StructType(USAGE_SCHEMA.fields + [T.StructField("n_copies", T.LongType())])
-    return read_table(spark, path, schema).select(*deduped.columns)
+    return named_periods(read_table(spark, path, schema).select(*deduped.columns))
 
 
 ENTITY_NAME_VARIANTS_COUNTS_SQL = "SELECT entity, count(*) AS n_rows FROM usage_history GROUP BY entity"

@@ -8,9 +8,16 @@ in the folder are snapshot files.
 
 from __future__ import annotations
 
+import posixpath
+from collections.abc import Iterator
+from fnmatch import fnmatchcase
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from usagelens.sources.storage import open_folder, qualified
 from usagelens.sources.tables import spread_narrow_input
 
 DELIVERY_COLUMNS = ("delivery_id", "path", "arrived_at", "size_bytes", "body")
@@ -57,37 +64,42 @@ def eligible_files(landing: DataFrame) -> DataFrame:
     return spread_narrow_input(latest_deliveries(eligible)).withColumn("source_file", F.col("path"))
 
 
+def _read_bodies(folder: str):
+    """(source_file, size_bytes) batches with each file's whole text added, read inside the task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = open_folder(folder)
+        for batch in batches:
+            for name, size in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                with filesystem.open_input_file(posixpath.join(root, name)) as file:
+                    body = file.read().decode("utf-8", "replace")
+                yield pa.RecordBatch.from_pydict(
+                    {"source_file": [name], "path": [name], "body": [body], "size_bytes": pa.array([size], pa.int64())}
+                )
+
+    return run
+
+
 def read_intake_folder(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
     """Read a real folder of snapshot files, one row per file with its whole
-    text as ``body``; non-recursive, so files in subfolders are not read.
+    text as ``body``; files in subfolders are not read.
 
     Returns the same (source_file, path, body, size_bytes) shape that
     :func:`eligible_files` gives for the intake table, so both feed the same
-    parser. A whole-text scan yields no row for a zero-byte file, so the
-    scanned bodies are joined onto the file listing Spark already made for
-    the scan: such files come back with an empty body. File names are
-    returned as stored (not URL-encoded).
+    parser. Spark's own file sources pass over names that begin with ``_`` and
+    give no row for a zero-byte file; here the folder is listed and tasks read
+    the files, so every name that matches ``pattern`` has its row.
     """
-    scan = (
-        spark.read.option("pathGlobFilter", pattern)
-        .option("recursiveFileLookup", False)
-        .text(folder, wholetext=True)
-    )
-    bodies = scan.select(
-        F.col("value").alias("body"),
-        F.col("_metadata.file_name").alias("encoded_name"),
-        F.col("_metadata.file_size").alias("size_bytes"),
-    )
-    listed = spark.createDataFrame(
-        [(uri.rsplit("/", 1)[-1],) for uri in scan.inputFiles()], "encoded_name string"
-    )
-    files = listed.join(bodies, "encoded_name", "left")
-    # Spark hands file names back URL-encoded; '+' is literal in a path, so it
-    # is protected before decoding.
-    name = F.url_decode(F.replace(F.col("encoded_name"), F.lit("+"), F.lit("%2B")))
-    return files.select(
-        name.alias("source_file"),
-        name.alias("path"),
-        F.coalesce(F.col("body"), F.lit("")).alias("body"),
-        F.coalesce(F.col("size_bytes"), F.lit(0).cast("bigint")).alias("size_bytes"),
+    folder = qualified(spark, folder)
+    filesystem, root = open_folder(folder)
+    listed = [
+        (info.base_name, info.size)
+        for info in filesystem.get_file_info(fs.FileSelector(root))
+        if info.is_file and fnmatchcase(info.base_name, pattern)
+    ]
+    tasks = max(1, min(len(listed), 4 * spark.sparkContext.defaultParallelism))
+    return (
+        spark.createDataFrame(listed, "source_file string, size_bytes long")
+        .repartition(tasks)
+        .mapInArrow(_read_bodies(folder), "source_file string, path string, body string, size_bytes long")
     )

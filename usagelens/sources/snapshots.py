@@ -67,7 +67,8 @@ _BODY = "body"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _is_blank(body: Column) -> Column:
+def is_blank(body: Column | str) -> Column:
+    """True for a missing body and one of white space only."""
     return F.coalesce(F.regexp_like(body, F.lit(r"^\s*$")), F.lit(True))
 
 
@@ -156,7 +157,7 @@ def parse_documents(files: DataFrame, with_status: bool = True, keep_body: bool
     the file loads).
     """
     body = F.col(_BODY)
-    blank = _is_blank(body)
+    blank = is_blank(body)
     keep = [c for c in files.columns if c != _BODY or keep_body]
     period = period_from_path("source_file").alias("period")
     valid = ~blank & _is_json(body)
@@ -241,7 +242,7 @@ def snapshot_documents(files: DataFrame) -> DataFrame:
     the body, its battle count (null when missing or not a whole number) and
     the number of entries of its data object, repeated keys included."""
     body = F.col(_BODY)
-    valid = ~_is_blank(body) & _is_json(body)
+    valid = ~is_blank(body) & _is_json(body)
     docs = (
         files.where(valid)
         .select("source_file", F.posexplode(_documents(body, SNAPSHOT_SCHEMA)).alias("doc_index", "doc"))
@@ -264,7 +265,7 @@ def snapshot_field_audit(files: DataFrame) -> DataFrame:
     the fields the fixed schema reads, with their exact case and spacing.
     """
     body = F.col(_BODY)
-    valid = ~_is_blank(body) & _is_json(body)
+    valid = ~is_blank(body) & _is_json(body)
     entries = (
         files.where(valid)
         .select("source_file", F.explode(_documents(body, RAW_SNAPSHOT_SCHEMA)).alias("doc"))

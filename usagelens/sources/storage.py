@@ -2,35 +2,28 @@
 
 Jobs that materialise tables (status tables, profile tables, quarantined
 files) and iterative algorithms that cut lineage write below
-``spark.checkpoint.dir``, the folder every executor can reach. A
-machine-local temporary folder would be lost with its executor, so one is
-only ever made for a local-mode session, where the one machine is the whole
-cluster.
+``spark.checkpoint.dir``, the folder every executor can reach. A session
+without that setting uses a folder beside its tables, in the warehouse, which
+all executors share too.
 """
 
 from __future__ import annotations
 
 import posixpath
-import tempfile
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    A local-mode session without one gets a fresh temporary folder; on a
-    cluster the setting is required and its absence is an error.
-    """
+    """The shared folder named by ``spark.checkpoint.dir``, or ``_checkpoints``
+    in the session's warehouse where that is unset."""
     found = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if found:
-        return found
-    if spark.sparkContext.master.startswith("local"):
-        found = posixpath.join(tempfile.mkdtemp(prefix="usagelens-"), "checkpoints")
+    if not found:
+        found = posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
         spark.sparkContext.setCheckpointDir(found)
-        return found
-    raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+    return found
 
 
 def ensure_checkpoint_dir(df: DataFrame) -> DataFrame:
@@ -59,3 +52,10 @@ def qualified(spark: SparkSession, path: str) -> str:
         # A scheme without an authority, such as file:///.
         return default_fs + "//" + posixpath.abspath(path)
     return default_fs + posixpath.abspath(path)
+
+
+def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """(file system, path on it) of a qualified folder, for reading and writing files inside tasks."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + uri[len("file:") :].lstrip("/")
+    return fs.FileSystem.from_uri(uri)

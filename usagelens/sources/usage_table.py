@@ -6,10 +6,23 @@ replacing rewrites only the period partitions that hold the replaced files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.schema import USAGE_COLUMNS
+from usagelens.sources.tables import read_usage_table
+
+
+def named_periods(table: DataFrame) -> DataFrame:
+    """Rows read back from a table partitioned by period. A period is never
+    null, but Parquet folders store the empty one (of a file name that begins
+    with ``_``) as null: it becomes the empty text again."""
+    return table.withColumn("period", F.coalesce("period", F.lit("")))
+
+
+def read_loaded_table(spark: SparkSession, path: str) -> DataFrame:
+    """Open a usage table written by this library."""
+    return named_periods(read_usage_table(spark, path))
 
 
 def copy_usage_rows(rows: DataFrame, table: str) -> None:

@@ -22,6 +22,7 @@ from usagelens.functions import is_valid_period, month_index, period_from_path
 from usagelens.schema import LANDING_SCHEMA, USAGE_SCHEMA
 from usagelens.sources import snapshots
 from usagelens.sources.intake import is_eligible_path
+from usagelens.sources.usage_table import named_periods
 
 DEFAULT_LATENESS_DAYS = 60
 ARRIVAL_COLUMNS = ("delivery_id", "source_file", "period", "arrived_at", "on_time")
@@ -48,7 +49,8 @@ def read_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     """What a streaming sink has committed at ``path``: nothing yet when no
     micro-batch has run."""
     try:
-        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+        found = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+        return named_periods(found) if "period" in schema.fieldNames() else found
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
