@@ -160,8 +160,11 @@ def test_forecast_matches_least_squares(spark, sf001):
 
     last = max(idx(p) for _, p, _ in monthly)
     series = defaultdict(list)
+    own_last = {}
+    for e, p, _ in monthly:
+        own_last[e] = max(own_last.get(e, 0), idx(p))
     for e, p, y in monthly:
-        if idx(p) > last - 12:
+        if idx(p) > own_last[e] - 12:
             series[e].append((idx(p), y))
     assert set(got) == set(series)
     for e, pts in series.items():
@@ -169,7 +172,7 @@ def test_forecast_matches_least_squares(spark, sf001):
         ys = np.array([y for _, y in pts])
         if len(pts) > 1 and np.ptp(xs) > 0:
             slope, intercept = np.polyfit(xs, ys, 1)
-            expected = max(0.0, slope * (last + 1) + intercept)
+            expected = max(0.0, slope * (own_last[e] + 1) + intercept)
         else:
             expected = max(0.0, ys.mean())
         assert got[e]["forecast_ratio"] == pytest.approx(expected, rel=1e-6, abs=1e-9)

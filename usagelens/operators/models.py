@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer, StringIndexer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,12 +31,17 @@ def _summed(usage: DataFrame, facet: str, key: str) -> DataFrame:
     )
 
 
+def _sparse_vector(size: int):
+    """Column function from sorted (slot, weight) entries to a vector of ``size`` slots."""
+    return F.udf(lambda entries: Vectors.sparse(size, [(e[0], e[1]) for e in entries]), VectorUDT())
+
+
 def entity_clusters_by_moves(usage: DataFrame, k: int = DEFAULT_CLUSTERS, seed: int = 7) -> DataFrame:
     """(entity, cluster, cluster_size, cluster_top_move): entities grouped
     into k roles by k-means on their L2-normalised move-weight profiles.
 
-    Profiles are dense vectors over the move vocabulary (one slot per
-    distinct stored move key), built with array functions inside the JVM.
+    Profiles are sparse vectors over the move vocabulary (one slot per
+    distinct stored move key), so a profile is as long as the moves it has.
     ``cluster_top_move`` is the heaviest move of the cluster's centre.
     """
     moves = _summed(usage, "moves", "move")
@@ -44,25 +49,20 @@ def entity_clusters_by_moves(usage: DataFrame, k: int = DEFAULT_CLUSTERS, seed:
     vocabulary = list(indexer.labels)
     size = len(vocabulary)
     slots = indexer.transform(moves).withColumn("slot", F.col("slot").cast("int"))
-    profiles = slots.groupBy("entity").agg(F.map_from_entries(F.collect_list(F.struct("slot", "weight"))).alias("m"))
-    dense = profiles.select(
-        "entity",
-        array_to_vector(
-            F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.coalesce(F.col("m")[i], F.lit(0.0)))
-        ).alias("raw"),
-    )
-    ensure_checkpoint_dir(dense)
-    features = Normalizer(inputCol="raw", outputCol="features", p=2.0).transform(dense).checkpoint()
+    profiles = slots.groupBy("entity").agg(F.sort_array(F.collect_list(F.struct("slot", "weight"))).alias("m"))
+    sparse = profiles.select("entity", _sparse_vector(size)("m").alias("raw"))
+    ensure_checkpoint_dir(sparse)
+    features = Normalizer(inputCol="raw", outputCol="features", p=2.0).transform(sparse).checkpoint()
     n = features.count()
     model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
     tops = [vocabulary[int(center.argmax())] for center in model.clusterCenters()]
     top_move = F.element_at(F.array(*[F.lit(t) for t in tops]), F.col("cluster") + 1)
     assigned = model.transform(features).select("entity", F.col("cluster").cast("int").alias("cluster"))
-    size_w = Window.partitionBy("cluster")
-    return assigned.select(
+    sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))  # k rows
+    return assigned.join(F.broadcast(sizes), "cluster").select(
         "entity",
         "cluster",
-        F.count(F.lit(1)).over(size_w).alias("cluster_size"),
+        "cluster_size",
         top_move.alias("cluster_top_move"),
     )
 
@@ -189,13 +189,14 @@ def item_recommendations(
 
 def usage_forecast(usage: DataFrame, window_months: int = FORECAST_WINDOW_MONTHS) -> DataFrame:
     """(entity, period, forecast_ratio, n_months, last_ratio): next month's
-    mean usage ratio for every entity active in the table's last
-    ``window_months`` valid months.
-
-    Each entity's monthly means in that window are fitted with a
-    least-squares line (slope and intercept from five sums, one aggregation);
-    the forecast is the line at the month after the table's last period,
-    floored at zero. With one month, or no spread in months, it is the mean.
+    mean usage ratio for every entity that has a ratio in a valid month.
+
+    Each entity's monthly means in the ``window_months`` up to its own last
+    month are fitted with a least-squares line (slope and intercept from five
+    sums, one aggregation). The forecast for the month after the table's last
+    period is the line one month after the entity's last, floored at zero: an
+    entity that has been away is expected back at the level it was heading
+    for. With one month, or no spread in months, it is the mean.
     """
     monthly = (
         usage.where(is_valid_period("period"))
@@ -204,15 +205,15 @@ def usage_forecast(usage: DataFrame, window_months: int = FORECAST_WINDOW_MONTHS
         .where(F.col("y").isNotNull())
         .withColumn("x", month_index("period").cast("double"))
     )
-    last = monthly.agg(F.max("x").alias("last_x"))
-    recent = monthly.join(F.broadcast(last), F.col("x") > F.col("last_x") - window_months)
+    own_last = monthly.groupBy("entity").agg(F.max("x").alias("own_x"))
+    recent = monthly.join(own_last, "entity").where(F.col("x") > F.col("own_x") - window_months)
     fit = recent.groupBy("entity").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("x").alias("sx"),
         F.sum("y").alias("sy"),
         F.sum(F.col("x") * F.col("x")).alias("sxx"),
         F.sum(F.col("x") * F.col("y")).alias("sxy"),
-        F.max("last_x").alias("last_x"),
+        F.max("own_x").alias("own_x"),
         F.max_by("y", "x").alias("last_ratio"),
     )
     n = F.col("n").cast("double")
@@ -220,12 +221,13 @@ def usage_forecast(usage: DataFrame, window_months: int = FORECAST_WINDOW_MONTHS
     slope = F.when(denom > 1e-12, (n * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
     mean_x = F.col("sx") / n
     mean_y = F.col("sy") / n
+    forecast = F.greatest(F.lit(0.0), mean_y + slope * (F.col("own_x") + 1 - mean_x))
     target = F.col("last_x") + 1
-    forecast = F.greatest(F.lit(0.0), mean_y + slope * (target - mean_x))
     year = F.floor(target / 12).cast("int")
     month = (target - year * 12 + 1).cast("int")
     period = F.format_string("%04d-%02d", year, month)
-    return fit.select(
+    last = monthly.agg(F.max("x").alias("last_x"))  # one row
+    return fit.join(F.broadcast(last)).select(
         "entity",
         period.alias("period"),
         forecast.alias("forecast_ratio"),

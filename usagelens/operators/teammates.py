@@ -10,9 +10,12 @@ lost executor replays one iteration, not the whole loop.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from usagelens.operators.components import component_labels
 from usagelens.sources.storage import ensure_checkpoint_dir
 
 DEFAULT_MIN_WEIGHT = 1.0
@@ -85,45 +88,12 @@ def joined_pairs(usage: DataFrame, min_weight: float = DEFAULT_MIN_WEIGHT) -> Da
     return strong.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
 
 
-def connected_components(
-    nodes: DataFrame, pairs: DataFrame, max_iterations: int = 100, check_every: int = 2
-) -> DataFrame:
-    """(node, component): the least node name reachable from each node.
-
-    Min-label propagation with pointer jumping: each round a node takes the
-    least label among itself and its neighbours, then the label of its label,
-    so labels travel along paths in logarithmically many rounds on chains.
-    Each round keeps the node's previous label beside the new one and is
-    checkpointed to the shared folder; every ``check_every`` rounds the
-    checkpointed round is scanned for a changed label, and a round without
-    one is the fixed point.
-    """
-    ensure_checkpoint_dir(nodes)
-    edges = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    ).checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for iteration in range(max_iterations):
-        sent = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label", F.lit(False).alias("own")
-        )
-        spread = (
-            labels.select("node", "label", F.lit(True).alias("own"))
-            .unionByName(sent)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"), F.min(F.when(F.col("own"), F.col("label"))).alias("old"))
-        )
-        hop = spread.join(
-            spread.select(F.col("node").alias("label"), F.col("label").alias("jump")), "label", "left"
-        )
-        new = hop.select(
-            "node", F.least("label", F.coalesce("jump", "label")).alias("label"), "old"
-        ).checkpoint()
-        labels = new.select("node", "label")
-        if iteration % check_every == check_every - 1 or iteration == max_iterations - 1:
-            if new.where(F.col("label") != F.col("old")).limit(1).count() == 0:
-                break
-    return labels.select(F.col("node").alias("entity"), F.col("label").alias("component"))
+def connected_components(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(entity, component): the least node name reachable from each node of
+    ``nodes``, itself if it is in none of the ``pairs``."""
+    return nodes.join(component_labels(pairs), "node", "left").select(
+        F.col("node").alias("entity"), F.coalesce("component", "node").alias("component")
+    )
 
 
 def teammate_graph_components(usage: DataFrame, min_weight: float = DEFAULT_MIN_WEIGHT) -> DataFrame:
@@ -135,8 +105,7 @@ def teammate_graph_components(usage: DataFrame, min_weight: float = DEFAULT_MIN_
 def teammate_pagerank(
     usage: DataFrame,
     damping: float = DAMPING,
-    tolerance: float = 1e-8,
-    max_iterations: int = 300,
+    tolerance: float = 1e-6,
     check_every: int = 3,
 ) -> DataFrame:
     """(entity, pagerank): weighted PageRank of the teammate graph.
@@ -153,7 +122,7 @@ def teammate_pagerank(
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("entity"), F.lit(0.0).alias("pagerank"))
-    positive = teammate_weights(usage).where(F.col("weight") > 0)
+    positive = teammate_weights(usage).where(F.col("weight") > 0).checkpoint()
     out_weight = positive.groupBy("src").agg(F.sum("weight").alias("_total"))
     edges = (
         positive.join(out_weight, "src")
@@ -168,7 +137,7 @@ def teammate_pagerank(
         .checkpoint()
     )
     base = (1.0 - damping) / n
-    for iteration in range(max_iterations):
+    for iteration in count():  # each round shrinks the change by the damping factor, so this ends
         dangling_mass = F.coalesce(ranks.where("dangling").select(F.sum("pr")).scalar(), F.lit(0.0))
         contrib = (
             edges.join(ranks.select(F.col("node").alias("src"), "pr"), "src")
