@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from usagelens.llm.tables import map_batches
+
 CHUNK_BYTES = 512
 HASHED_BYTES = 16
 REMEMBERED_WORDS = 1_000_000
@@ -178,5 +180,5 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, text_column: str = "text"
     text = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
     packed = docs.select(row.alias("row"), text.alias("text"), F.length(text).cast("long").alias("chars"))
     kind = packed.schema["row"].dataType.simpleString()
-    found = packed.mapInArrow(_encoded(tokenizer_json, decode), f"row {kind}, ids array<int>, decoded string")
+    found = map_batches(packed, _encoded(tokenizer_json, decode), f"row {kind}, ids array<int>, decoded string")
     return found.select(*(F.col(f"row.c{i}").alias(c) for i, c in enumerate(rest)), "ids", *(["decoded"] if decode else []))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from usagelens.llm.tables import without_ids_in, saved
+from usagelens.llm.tables import map_batches, saved, without_ids_in
 from usagelens.llm.words import Slice, mix, slices
 
 MASKS = ("11101100111", "11010011111", "11111001011", "1110100110111")
@@ -169,7 +169,8 @@ def leaked_passages(
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
         index = SeedIndex.of(rows.column("text").to_pylist())
-        found = texts.mapInArrow(
+        found = map_batches(
+            texts,
             _find(index, rows.column("item").combine_chunks()),
             f"doc {kinds[0]}, item {kinds[1]}, same long, compared long, word long",
         )

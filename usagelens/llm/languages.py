@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from usagelens.llm.tables import map_batches
 from usagelens.llm.words import Slice, slices
 
 UNDETERMINED = "und"
@@ -260,5 +261,5 @@ def label_languages(
         F.col(f"`{text_column}`").alias("text"),
     )
     kind = packed.schema["row"].dataType.simpleString()
-    found = packed.mapInArrow(_score(model), f"row {kind}, label string, score double")
+    found = map_batches(packed, _score(model), f"row {kind}, label string, score double")
     return found.select(*(F.col(f"row.c{i}").alias(c) for i, c in enumerate(rest)), F.col("label").alias("lang_pred"), "score")

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from usagelens.llm.tables import map_batches
+
 SMOOTHING_LINES = 1.5
 THRESHOLD = 0.5  # of the mean smoothed score
 
@@ -198,5 +200,5 @@ def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
         F.col(f"`{html_column}`").alias("html"),
     )
     kind = packed.schema["row"].dataType.simpleString()
-    found = packed.mapInArrow(_extract, f"row {kind}, text string")
+    found = map_batches(packed, _extract, f"row {kind}, text string")
     return found.select(*(F.col(f"row.c{i}").alias(c) for i, c in enumerate(rest)), "text")

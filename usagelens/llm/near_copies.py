@@ -39,7 +39,7 @@ BAND_GROWTH = 1.7
 SPARE_BLOCKS = 0.25
 COMMON_BLOCK = 32
 COMPARED_TOGETHER = 2_000
-REMEMBERED_SETS = 200_000
+REMEMBERED_SETS = 100_000
 
 _SALT = np.uint64(0xD6E8FEB86659FD93)
 

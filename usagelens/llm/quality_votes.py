@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from usagelens.llm.tables import map_batches
 from usagelens.llm.words import Slice, slices
 
 LABELLED_ROWS = 4_000
@@ -153,5 +154,5 @@ def score_quality(docs: DataFrame, model: VoteModel | None, text_column: str = "
         F.col(f"`{text_column}`").alias("text"),
     )
     kind = packed.schema["row"].dataType.simpleString()
-    found = packed.mapInArrow(_vote(model), f"row {kind}, score double")
+    found = map_batches(packed, _vote(model), f"row {kind}, score double")
     return found.select(*(F.col(f"row.c{i}").alias(c) for i, c in enumerate(rest)), "score")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from usagelens.sources.storage import qualified, shared_work_dir
 from usagelens.sources.tables import table_path
 
 BROADCAST_IDS = 2_000_000
+BATCH_BYTES = 8 << 20
+_BATCH_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -16,6 +20,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Limit Arrow batches to BATCH_BYTES, unless the session has a limit of its
+    own: by default they hold 10,000 rows, however long the texts are."""
+    if spark.conf.get(_BATCH_OPTION, None) is None:
+        spark.conf.set(_BATCH_OPTION, str(BATCH_BYTES))
+
+
+def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``df.mapInArrow`` with batches of limited size."""
+    _limit_batches(df.sparkSession)
+    return df.mapInArrow(function, schema)
+
+
 def saved(df: DataFrame) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back.
 
@@ -23,6 +40,7 @@ def saved(df: DataFrame) -> DataFrame:
     an executor never repeats the work before them.
     """
     spark = df.sparkSession
+    _limit_batches(spark)
     path = qualified(spark, shared_work_dir(spark, "llm"))
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

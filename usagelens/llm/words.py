@@ -1,7 +1,7 @@
 """Words, word hashes and shingles of whole Arrow text columns, in numpy.
 
 A word is a run of characters other than space and U+0009 to U+000D. Texts are
-handled in slices of about a megabyte, so memory is bounded by the slice or by
+handled in slices of a quarter of a megabyte, so memory is bounded by the slice or by
 the longest single text, whichever is larger.
 """
 
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
