@@ -182,3 +182,33 @@ def item_share_series(usage: DataFrame, entity: str) -> DataFrame:
     return per_item.select(
         "period", "item", "weight", F.try_divide(F.col("weight"), total).alias("share")
     ).orderBy("period", F.col("weight").desc_nulls_last(), "item")
+
+
+STATS = ("hp", "atk", "def", "spa", "spd", "spe")
+_SIX_NUMBERS = r"^[0-9]+(?:/[0-9]+){5}\z"
+
+
+def stat_investment(usage: DataFrame) -> DataFrame:
+    """(entity, hp, atk, def, spa, spd, spe, total_weight, unreadable_weight):
+    how each entity's builds divide their training points.
+
+    A spread key is readable when six whole numbers, set apart by ``/``, follow
+    its first ``:``. The stats are means of these numbers weighted by usage,
+    null when the readable weights sum to 0. Entities without any weighted
+    spread are left out.
+    """
+    entries = explode_facet(usage, "spreads", "spread", keep=("entity",)).where(F.col("weight").isNotNull())
+    # Weights are summed per key first, so each key's text is read once.
+    keys = entries.groupBy("entity", "spread").agg(F.sum("weight").alias("weight"))
+    points = F.expr("substring(spread, instr(spread, ':') + 1)")
+    readable = F.col("spread").contains(":") & points.rlike(_SIX_NUMBERS)
+    split = keys.withColumn("points", F.when(readable, F.split(points, "/").cast("array<double>")))
+    known = F.when(F.col("points").isNotNull(), F.col("weight"))
+    sums = split.groupBy("entity").agg(
+        F.coalesce(F.sum(known), F.lit(0.0)).alias("total_weight"),
+        F.coalesce(F.sum(F.when(F.col("points").isNull(), F.col("weight"))), F.lit(0.0)).alias("unreadable_weight"),
+        *(F.sum(F.col("weight") * F.get("points", F.lit(i))).alias(stat) for i, stat in enumerate(STATS)),
+    )
+    return sums.select(
+        "entity", *(F.try_divide(stat, "total_weight").alias(stat) for stat in STATS), "total_weight", "unreadable_weight"
+    )

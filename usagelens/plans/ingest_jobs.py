@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from usagelens.operators import coverage
 from usagelens.schema import USAGE_COLUMNS
 from usagelens.sources import intake, snapshots
 from usagelens.sources.storage import ensure_checkpoint_dir, open_folder, qualified, shared_work_dir
-from usagelens.sources.tables import read_landing
+from usagelens.sources.tables import read_landing, read_usage_table, table_path
 from usagelens.sources.usage_table import (
     append_usage_rows,
     loaded_source_files,
@@ -287,3 +288,18 @@ def replace_snapshot_deliveries(spark: SparkSession, tables_dir: str, table: str
     merged = ensure_checkpoint_dir(kept.unionByName(new_rows)).checkpoint()
     replace_partitions(merged, table)
     return read_loaded_table(spark, table)
+
+
+def missing_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months of each game format and rating cutoff that the usage table
+    lacks, and whether a usable file already waits in the intake."""
+    usage = read_usage_table(spark, table_path(tables_dir, "usage_history"))
+    return coverage.missing_snapshots(usage, snapshot_load_status(spark, tables_dir))
+
+
+def reconcile_usage_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare the usage table with the intake file by file: files not loaded,
+    loaded from an outdated delivery or no longer at hand."""
+    files = intake.eligible_files(read_landing(spark, tables_dir))
+    usage = read_usage_table(spark, table_path(tables_dir, "usage_history"))
+    return coverage.reconcile_usage_table(usage, files, snapshots.snapshot_rows(files))

@@ -843,3 +843,30 @@ WHERE t.teams > 0 AND b.base_share > 0 AND w.weight IS NOT NULL
 def teammate_synergy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Teammates chosen with each entity more often than their usage predicts."""
     return teammates.teammate_synergy(_usage(spark, tables_dir))
+
+
+STAT_INVESTMENT_SQL = """
+WITH e AS (
+  SELECT entity, unnest(map_entries(spreads)) AS s FROM usage_history
+), k AS (
+  SELECT entity, s.value AS w,
+         CASE WHEN regexp_full_match(s.key, '(?s)[^:]*:[0-9]+(/[0-9]+){5}')
+              THEN CAST(string_split(regexp_extract(s.key, '(?s)^[^:]*:(.*)$', 1), '/') AS DOUBLE[]) END AS p
+  FROM e WHERE s.value IS NOT NULL
+), t AS (
+  SELECT entity, coalesce(sum(w) FILTER (WHERE p IS NOT NULL), 0) AS total_weight,
+         coalesce(sum(w) FILTER (WHERE p IS NULL), 0) AS unreadable_weight,
+         sum(w * p[1]) AS hp, sum(w * p[2]) AS atk, sum(w * p[3]) AS def,
+         sum(w * p[4]) AS spa, sum(w * p[5]) AS spd, sum(w * p[6]) AS spe
+  FROM k GROUP BY entity
+)
+SELECT entity, hp / nullif(total_weight, 0), atk / nullif(total_weight, 0), def / nullif(total_weight, 0),
+       spa / nullif(total_weight, 0), spd / nullif(total_weight, 0), spe / nullif(total_weight, 0),
+       total_weight, unreadable_weight
+FROM t
+"""
+
+
+def stat_investment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each entity's builds divide their training points among the six stats."""
+    return facets.stat_investment(_usage(spark, tables_dir))
