@@ -90,7 +90,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document by the labelled documents most similar to it in form."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
-    model = train_vote_model(docs.where(~held_out()).join(labels, "doc_id"))
+    model = train_vote_model(docs, labels.where(~held_out()))
     return score_quality(docs, model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= LOW_QUALITY).cast("int").alias("predicted")
     )

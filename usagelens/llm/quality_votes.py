@@ -113,18 +113,24 @@ def _fit(texts: list[str], labels: list[int]) -> VoteModel:
 
 
 def train_vote_model(
-    labelled: DataFrame, text_column: str = "text", label_column: str = "quality", order_column: str = "doc_id"
+    docs: DataFrame, labels: DataFrame, text_column: str = "text", label_column: str = "quality", id_column: str = "doc_id"
 ) -> VoteModel | None:
-    """Fit a model to up to LABELLED_ROWS rows with a label of 0 or 1 and a text of
-    at most LABELLED_CHARS characters, chosen by a hash of ``order_column``.
-    None if there is no such row."""
-    rows = (
-        labelled.where(F.col(label_column).isin(0, 1) & (F.length(text_column) <= LABELLED_CHARS))
-        .select(F.col(text_column).alias("text"), F.col(label_column).alias("label"), F.xxhash64(order_column).alias("h"))
-        .orderBy("h", "text")
+    """Fit a model to the documents of up to LABELLED_ROWS rows of ``labels``
+    with a label of 0 or 1, chosen by a hash of their id.
+
+    The labels are chosen first and sent to the documents, so no text is
+    shuffled. Texts of more than LABELLED_CHARS characters are passed over.
+    None if no document is left.
+    """
+    chosen = (
+        labels.where(F.col(label_column).isin(0, 1))
+        .select(F.col(id_column).alias("id"), F.col(label_column).alias("label"))
+        .orderBy(F.xxhash64("id"), "label")
         .limit(LABELLED_ROWS)
-        .collect()
     )
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    rows = texts.where(F.length("text") <= LABELLED_CHARS).join(F.broadcast(chosen), "id").collect()
+    rows.sort(key=lambda r: (r["id"], r["text"], r["label"]))
     return _fit([r["text"] for r in rows], [int(r["label"]) for r in rows]) if rows else None
 
 
