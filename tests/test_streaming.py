@@ -8,13 +8,14 @@ import posixpath
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import snapshot_model as model
 from tests.conftest import assert_same_rows
 from usagelens.schema import LANDING_SCHEMA
 from usagelens.sources.tables import read_landing, read_usage
-from usagelens.streaming import stream_late_snapshots, stream_snapshot_arrivals, stream_usage_totals
+from usagelens.streaming import arrivals, stream_late_snapshots, stream_snapshot_arrivals, stream_usage_totals
 
 
 def _deliveries_folder(spark, sf001):
@@ -144,3 +145,27 @@ def test_stream_with_nothing_arrived(spark):
     out = tempfile.mkdtemp(prefix="empty-out-")
     got = stream_usage_totals(spark, folder, posixpath.join(out, "t"), posixpath.join(out, "c"))
     assert got.count() == 0 and got.columns == ["entity", "total_count", "n_rows"]
+
+
+def test_a_batch_that_stopped_half_way_is_loaded_once(spark, sf001, monkeypatch):
+    folder, _ = _deliveries_folder(spark, sf001)
+    source = posixpath.join(folder, "batch1")
+    out = tempfile.mkdtemp(prefix="stopped-")
+    table, ckpt, statuses = (posixpath.join(out, name) for name in ("usage", "ckpt", "status"))
+    whole = arrivals.batch_folder
+
+    def stops_at_statuses(path, checkpoint, batch_id):
+        if path == statuses:
+            raise RuntimeError("stopped")
+        return whole(path, checkpoint, batch_id)
+
+    monkeypatch.setattr(arrivals, "batch_folder", stops_at_statuses)
+    with pytest.raises(Exception, match="stopped"):
+        stream_snapshot_arrivals(spark, source, table, ckpt, statuses)
+    assert spark.read.parquet(table).count() > 0
+    monkeypatch.setattr(arrivals, "batch_folder", whole)
+    found = stream_snapshot_arrivals(spark, source, table, ckpt, statuses)
+    once = stream_snapshot_arrivals(spark, source, posixpath.join(out, "other"), posixpath.join(out, "other-ckpt"))
+    assert found.count() == once.count() > 0
+    loaded = spark.read.parquet(statuses)
+    assert loaded.count() == loaded.select("delivery_id").distinct().count() > 0

@@ -76,12 +76,15 @@ def _block_pair_top_k(k: int):
         right_names = right["entity"].to_numpy()
         out_e, out_o, out_s = [], [], []
         for i, name in enumerate(left_names):
-            row = pd.DataFrame({"other": right_names, "similarity": sims[i]})
-            row = row[row["other"] != name]
-            best = row.sort_values(["similarity", "other"], ascending=[False, True], kind="mergesort").head(k)
-            out_e.extend([name] * len(best))
-            out_o.extend(best["other"].tolist())
-            out_s.extend(best["similarity"].tolist())
+            others = np.flatnonzero(right_names != name)
+            row = sims[i, others]
+            if len(row) > k:  # everything that ties with the k-th stays until names decide
+                keep = row >= np.partition(row, len(row) - k)[len(row) - k]
+                others, row = others[keep], row[keep]
+            order = np.lexsort((right_names[others].astype(str), -row))[:k]
+            out_e.extend([name] * len(order))
+            out_o.extend(right_names[others[order]].tolist())
+            out_s.extend(row[order].tolist())
         return pd.DataFrame({"entity": out_e, "other": out_o, "similarity": out_s})
 
     return top_k

@@ -13,6 +13,9 @@ from usagelens.schema import USAGE_COLUMNS
 from usagelens.sources.tables import read_usage_table
 
 
+FILES_PER_PERIOD = 8
+
+
 def named_periods(table: DataFrame) -> DataFrame:
     """Rows read back from a table partitioned by period. A period is never
     null, but Parquet folders store the empty one (of a file name that begins
@@ -40,13 +43,15 @@ def copy_usage_rows(rows: DataFrame, table: str) -> None:
 def append_usage_rows(rows: DataFrame, table: str) -> None:
     """Append usage rows to the table, partitioned by period.
 
-    Rows of one snapshot file come from one parsed body, so one task writes
-    all of them into one period folder as one file (``maxRecordsPerFile`` is
-    pinned to 0, no limit). The commit makes each task's files visible whole,
-    so after a stop every file's rows are either all in the table or absent.
+    Rows are brought together by period and one of FILES_PER_PERIOD groups of
+    snapshot files, so a period gets a few files and one task writes all rows
+    of a snapshot file into one of them (``maxRecordsPerFile`` is pinned to 0,
+    no limit). The commit makes each task's files visible whole, so after a
+    stop every snapshot's rows are either all in the table or absent.
     """
     (
         rows.select(*USAGE_COLUMNS)
+        .repartition("period", F.pmod(F.xxhash64("source_file"), F.lit(FILES_PER_PERIOD)))
         .write.mode("append")
         .option("maxRecordsPerFile", 0)
         .partitionBy("period")

@@ -1,17 +1,19 @@
 """Loading snapshot deliveries continuously.
 
 Deliveries arrive as Parquet files of intake rows (delivery_id, path,
-arrived_at, size_bytes, body) in a folder. Each streaming query reads that
-folder with a file source and writes with the Parquet file sink; both keep
-their progress in a checkpoint folder, and the sink commits every micro-batch
-to its log exactly once. A restart therefore resumes after the last committed
-batch: no delivery is loaded twice and none is skipped, and readers of the
-output only ever see committed files.
+arrived_at, size_bytes, body) in a folder. A streaming query reads that folder
+with a file source that keeps its progress in a checkpoint folder. Each
+micro-batch is parsed once and writes all its outputs into folders of its own,
+named for the checkpoint and the batch. After a stop the batch that was under
+way runs again and replaces just these folders, so no delivery is loaded twice
+and none is skipped.
 """
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from usagelens.functions import is_valid_period, month_index, period_from_path
 from usagelens.schema import LANDING_SCHEMA, USAGE_SCHEMA
 from usagelens.sources import snapshots
 from usagelens.sources.intake import is_eligible_path
+from usagelens.sources.storage import ensure_checkpoint_dir
 from usagelens.sources.usage_table import named_periods
 
 DEFAULT_LATENESS_DAYS = 60
@@ -46,8 +49,7 @@ def _snapshot_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def read_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """What a streaming sink has committed at ``path``: nothing yet when no
-    micro-batch has run."""
+    """What has been written at ``path``: nothing yet when no micro-batch has run."""
     try:
         found = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
         return named_periods(found) if "period" in schema.fieldNames() else found
@@ -55,11 +57,21 @@ def read_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
         return spark.createDataFrame([], schema)
 
 
-def _run(query_builder, checkpoint: str, target: str, partition_by: str | None = None) -> None:
-    writer = query_builder.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.trigger(availableNow=True).start(target).awaitTermination()
+def batch_folder(path: str, checkpoint: str, batch_id: int) -> str:
+    """Where a micro-batch writes below ``path``; the same folder when it runs again."""
+    return posixpath.join(path, f"batch={hashlib.sha256(checkpoint.encode()).hexdigest()[:12]}-{batch_id:09d}")
+
+
+def run_available(stream: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+    """Run every micro-batch that is available through ``write``."""
+    (
+        stream.writeStream.outputMode(mode)
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(write)
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
 
 
 ARRIVAL_ROW_SCHEMA = T.StructType(USAGE_SCHEMA.fields + [T.StructField("delivery_id", T.LongType())])
@@ -76,25 +88,30 @@ def stream_snapshot_arrivals(
 ) -> DataFrame:
     """Load every snapshot delivery on its own, from its own body, as it
     arrives: usage rows plus delivery_id are appended to ``table``
-    (partitioned by period) and a per-delivery status to ``status_table``.
+    (partitioned by batch and period) and a per-delivery status to ``status_table``.
     A re-delivery loads again, even with an identical body.
 
     Runs the available deliveries to completion and returns the rows
     committed to ``table`` so far.
     """
     status_table = status_table or posixpath.join(checkpoint, "delivery_status")
-    deliveries = _snapshot_deliveries(read_delivery_stream(spark, folder, pattern, files_per_batch))
-    rows = snapshots.rows_from_documents(
-        snapshots.parse_documents(deliveries, with_status=False), extra=("delivery_id",)
-    )
-    _run(rows, posixpath.join(checkpoint, "rows"), table, "period")
-    statuses = snapshots.parse_documents(deliveries, with_status=True).select(
-        "delivery_id", "source_file", "status", "n_rows"
-    )
-    _run(statuses, posixpath.join(checkpoint, "status"), status_table)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        files = ensure_checkpoint_dir(snapshots.parse_documents(_snapshot_deliveries(batch), with_status=True))
+        parsed = files.checkpoint()
+        rows = snapshots.rows_from_documents(parsed, extra=("delivery_id",))
+        _write_rows(rows, batch_folder(table, checkpoint, batch_id))
+        statuses = parsed.select("delivery_id", "source_file", "status", "n_rows")
+        statuses.write.mode("overwrite").parquet(batch_folder(status_table, checkpoint, batch_id))
+
+    run_available(read_delivery_stream(spark, folder, pattern, files_per_batch), posixpath.join(checkpoint, "rows"), load)
     return read_output(spark, table, ARRIVAL_ROW_SCHEMA)
 
 
+def _write_rows(rows: DataFrame, path: str) -> None:
+    rows.hint("rebalance", "period").write.mode("overwrite").partitionBy("period").parquet(path)
+
+
 def on_time(period: Column, arrived_at: Column, lateness_days: int) -> Column:
     """True when the period is a valid month and the delivery arrived before
     the first instant (UTC) of the following month plus the lateness."""
@@ -143,16 +160,22 @@ def stream_late_snapshots(
     snapshot delivery committed so far.
     """
     arrivals_table = arrivals_table or posixpath.join(checkpoint, "arrivals")
-    deliveries = _snapshot_deliveries(read_delivery_stream(spark, folder, pattern, files_per_batch))
-    classified = deliveries.withColumn("period", period_from_path("path")).withColumn(
-        "on_time", on_time(F.col("period"), F.col("arrived_at"), lateness_days)
-    )
-    _run(classified.select(*ARRIVAL_COLUMNS), posixpath.join(checkpoint, "arrivals"), arrivals_table)
-    late = classified.where(~F.col("on_time")).select(*LANDING_SCHEMA.fieldNames())
-    _run(late, posixpath.join(checkpoint, "late"), late_folder)
-    timely = classified.where(F.col("on_time")).drop("period", "on_time")
-    rows = snapshots.rows_from_documents(
-        snapshots.parse_documents(timely, with_status=False), extra=("delivery_id",)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        classified = _snapshot_deliveries(batch).withColumn("period", period_from_path("path")).withColumn(
+            "on_time", on_time(F.col("period"), F.col("arrived_at"), lateness_days)
+        )
+        timely = classified.where("on_time").drop("period", "on_time")
+        rows = snapshots.rows_from_documents(
+            snapshots.parse_documents(timely, with_status=False), extra=("delivery_id",)
+        )
+        _write_rows(rows, batch_folder(table, checkpoint, batch_id))
+        late = classified.where("NOT on_time").select(*LANDING_SCHEMA.fieldNames())
+        late.write.mode("overwrite").parquet(batch_folder(late_folder, checkpoint, batch_id))
+        arrived = classified.select(*ARRIVAL_COLUMNS)
+        arrived.write.mode("overwrite").parquet(batch_folder(arrivals_table, checkpoint, batch_id))
+
+    run_available(
+        read_delivery_stream(spark, folder, pattern, files_per_batch), posixpath.join(checkpoint, "deliveries"), load
     )
-    _run(rows, posixpath.join(checkpoint, "rows"), table, "period")
     return read_output(spark, arrivals_table, ARRIVAL_SCHEMA)

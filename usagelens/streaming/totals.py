@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from usagelens.schema import USAGE_SCHEMA
-from usagelens.streaming.arrivals import read_output
+from usagelens.streaming.arrivals import batch_folder, read_output, run_available
 
 TOTALS_SCHEMA = T.StructType(
     [
@@ -18,11 +20,11 @@ TOTALS_SCHEMA = T.StructType(
 )
 
 
-def _overwrite(target: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
-
-    return write
+def read_totals(spark: SparkSession, result: str) -> DataFrame:
+    """The totals after the last finished batch below ``result``; none before the first."""
+    every = read_output(spark, result, T.StructType([*TOTALS_SCHEMA.fields, T.StructField("finished", T.LongType())]))
+    last = every.agg(F.max("finished")).first()[0]
+    return every.where(F.col("finished") == F.lit(last)).select(*TOTALS_SCHEMA.fieldNames())
 
 
 def stream_usage_totals(
@@ -39,8 +41,9 @@ def stream_usage_totals(
     The running totals live in the checkpointed state store (one small row
     per entity, partial sums combined before the shuffle), so a restart
     resumes from the last committed batch without dropping or re-counting
-    rows. After every batch the complete result replaces ``result``, which
-    makes rewriting a replayed batch harmless.
+    rows. Every batch writes the complete totals to a folder of its own below
+    ``result``, so readers (see :func:`read_totals`) find the totals before it
+    until it is done; older folders may be removed at any time.
     """
     reader = spark.readStream.schema(USAGE_SCHEMA)
     if pattern:
@@ -52,12 +55,12 @@ def stream_usage_totals(
         .groupBy("entity")
         .agg(F.sum("raw_count").alias("total_count"), F.count(F.lit(1)).alias("n_rows"))
     )
-    (
-        totals.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_overwrite(result))
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
-    return read_output(spark, result, TOTALS_SCHEMA)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        finished = F.lit(time.time_ns())
+        batch.withColumn("finished", finished).coalesce(1).write.mode("overwrite").parquet(
+            batch_folder(result, checkpoint, batch_id)
+        )
+
+    run_available(totals, checkpoint, write, mode="complete")
+    return read_totals(spark, result)
