@@ -21,6 +21,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from usagelens.llm.columns import let
+
 KINDS = ("email", "ip", "card", "phone")
 ADDED_FROM = 0.9
 CONTEXT_CHARS = 40
@@ -56,11 +58,6 @@ ANNOUNCING = {
 OTHER_NUMBERS = r"(?i)(?:version|isbn|issn|licen[cs]e|page|order|invoice|serial|model|part|no\.|nr\.|#|[$€£])\W*(?:\w+\W+)?$"
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once for each row."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda a, x: a + x)
 
@@ -85,12 +82,12 @@ def _running(values: Column, over: Callable[[Column], Column]) -> Column:
             ),
         )
 
-    blocks = _let(
+    blocks = let(
         F.struct(values.alias("v"), width.alias("w")),
         lambda s: F.transform(F.sequence(F.lit(0), s["w"] - 1), lambda j: over(F.slice(s["v"], j * s["w"] + 1, s["w"]))),
     )
     return F.when(n == 0, F.array().cast("array<int>")).otherwise(
-        _let(F.struct(values.alias("v"), width.alias("w"), blocks.alias("b")), with_blocks)
+        let(F.struct(values.alias("v"), width.alias("w"), blocks.alias("b")), with_blocks)
     )
 
 
@@ -109,7 +106,7 @@ def _located(text: Column, pattern: str) -> Column:
             ),
         )
 
-    return _let(
+    return let(
         F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"), F.split(text, pattern, -1).alias("gaps")),
         spans,
     )
@@ -130,7 +127,7 @@ def _luhn(digits: Column) -> Column:
 
 
 def _is_card(value: Column) -> Column:
-    return _let(_digits(value), lambda d: F.when(F.length(d).between(12, 19), _luhn(d)).otherwise(False))
+    return let(_digits(value), lambda d: F.when(F.length(d).between(12, 19), _luhn(d)).otherwise(False))
 
 
 def _tagged(kind: str, spans: Column) -> Column:
@@ -278,7 +275,7 @@ def find_personal_data(docs: DataFrame, weights: dict[str, list[float]], text_co
     """
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("strict", "spans")]
     text = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
-    both = _let(
+    both = let(
         strict_spans(text),
         lambda s: F.struct(s.alias("strict"), F.array_sort(F.concat(s, _added_spans(text, s, weights))).alias("spans")),
     )

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from usagelens.llm.columns import let
 from usagelens.llm.tables import saved
 
 FEWEST_WORDS = 10
@@ -34,15 +35,10 @@ MEASURES = {
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def _let(value: Column, body) -> Column:
-    """``body`` of a value that is computed once for each row."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _duplicate_lines(text: Column) -> Column:
     """Lines with a word that equal an earlier line."""
     lines = F.filter(F.split(text, "\n", -1), lambda x: F.length(F.btrim(x, F.lit(SPACES))) > 0)
-    return _let(F.transform(lines, lambda x: F.xxhash64(x)), lambda h: F.size(h) - F.size(F.array_distinct(h)))
+    return let(F.transform(lines, lambda x: F.xxhash64(x)), lambda h: F.size(h) - F.size(F.array_distinct(h)))
 
 
 def _covered_words(windows: Column) -> Column:
@@ -62,8 +58,8 @@ def _covered_words(windows: Column) -> Column:
         )
 
     by_hash = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
-    return _let(
-        _let(by_hash, repeated_at),
+    return let(
+        let(by_hash, repeated_at),
         lambda p: F.aggregate(
             F.transform(p, lambda at, i: F.least(F.lit(WINDOW_WORDS), F.coalesce(F.get(p, i + 1) - at, F.lit(WINDOW_WORDS)))),
             F.lit(0),
@@ -78,7 +74,7 @@ def _repeated_words(words: Column) -> Column:
     windows = F.transform(
         F.sequence(F.lit(0), last), lambda i: F.xxhash64(*(F.get(words, i + j) for j in range(WINDOW_WORDS)))
     )
-    counted = _let(
+    counted = let(
         windows, lambda w: F.when(F.size(F.array_distinct(w)) < F.size(w), _covered_words(w)).otherwise(0)
     )
     return F.when(last > 0, counted).otherwise(0)
@@ -95,7 +91,7 @@ def text_counts(text: Column) -> Column:
     whole = F.coalesce(text, F.lit(""))
     trimmed = F.btrim(whole, F.lit(SPACES))
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, BETWEEN_WORDS))
-    return _let(
+    return let(
         words,
         lambda w: F.struct(
             F.size(w).cast("long").alias("n_words"),
