@@ -12,8 +12,8 @@ sketch and then on the sets themselves.
 Groups of any size are handled without listing their pairs. Equal sets are
 joined first and stand for one row from then on. The documents of a block are
 compared with the least of them; after that only documents that are still in
-different components are compared with each other, in large groups by their
-sketches, a bounded number of documents at a time. Blocks shared by very many
+different components are compared with each other, by their sketches and a
+bounded number of documents at a time. Blocks shared by very many
 documents, such as those made of a common licence line, are skipped where the
 number of blocks in agreement guarantees another one.
 """
@@ -38,6 +38,7 @@ SIMILARITY = Fraction(4, 5)
 BAND_GROWTH = 1.7
 SPARE_BLOCKS = 0.25
 COMMON_BLOCK = 32
+LISTED_GROUP = 4
 COMPARED_TOGETHER = 2_000
 REMEMBERED_SETS = 100_000
 
@@ -361,11 +362,11 @@ def near_copy_groups(
         .select("key", "members")
     )
     still_open = saved(placed.join(open_keys, "key"))
-    few = still_open.where(F.col("members") <= COMMON_BLOCK)
+    few = still_open.where(F.col("members") <= LISTED_GROUP)
     listed = few.alias("l").join(few.alias("r"), "key").where("l.component < r.component").select("l.id", F.col("r.id").alias("other"))
     parts = F.ceil(F.col("members") / COMPARED_TOGETHER).cast("long")
     many = (
-        still_open.where(F.col("members") > COMMON_BLOCK)
+        still_open.where(F.col("members") > LISTED_GROUP)
         .join(known.groupBy("id").agg(F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")), "id")
         .withColumn("part", F.pmod(F.xxhash64("id"), parts))
         .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
