@@ -24,8 +24,8 @@ from usagelens.llm.tables import map_batches
 
 CHUNK_BYTES = 512
 HASHED_BYTES = 16
-REMEMBERED_WORDS = 1_000_000
-REMEMBERED_CHUNK_CHARS = 8_000_000
+REMEMBERED_WORDS = 200_000
+REMEMBERED_CHUNK_CHARS = 4_000_000
 STEP_CHARS = 2_000_000
 
 MARK = "\x01"
