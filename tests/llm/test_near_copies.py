@@ -7,6 +7,7 @@ from fractions import Fraction
 import pytest
 
 from tests.llm.conftest import words
+from usagelens.llm import near_copies
 from usagelens.llm.near_copies import near_copy_groups, one_of_each_group, size_bands
 
 
@@ -54,8 +55,9 @@ def edited_families(seed: int) -> list[tuple]:
     return rows
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_groups_equal_those_of_all_pairs(spark, seed):
+@pytest.mark.parametrize("seed, together", [(1, 2_000), (2, 3)])
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, seed, together):
+    monkeypatch.setattr(near_copies, "COMPARED_TOGETHER", together)  # 3: groups are compared in parts
     rows = edited_families(seed) + [(10_001, None), (10_002, ""), (10_003, " \n\t"), (10_004, "x " * 30_000), (10_005, "X " * 40_000)]
     df = spark.createDataFrame(rows, "doc_id long, text string")
     assert found_groups(near_copy_groups(df)) == expected_groups(rows)

@@ -131,21 +131,9 @@ class ChunkEncoder:
         return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
 
-_encoders: dict[int, ChunkEncoder] = {}
-
-
-def _encoder(tokenizer_json: str) -> ChunkEncoder:
-    """One encoder for each Python worker and tokenizer, kept between tasks."""
-    key = hash(tokenizer_json)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = ChunkEncoder(tokenizer_json)
-    return _encoders[key]
-
-
 def _encoded(tokenizer_json: str, decode: bool) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_json)
+        encoder = ChunkEncoder(tokenizer_json)
         for batch in batches:
             lengths = np.cumsum(np.asarray(batch.column("chars")))
             at = 0

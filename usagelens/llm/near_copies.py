@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from usagelens.llm.tables import saved, with_ids_in, without_ids_in
+from usagelens.llm.tables import map_batches, saved, with_ids_in, without_ids_in
 from usagelens.llm.words import mix, shingle_sets
 from usagelens.operators.components import component_labels
 
@@ -274,14 +274,16 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame, sets: DataFrame, size: in
     id_type = pairs.schema["a"].dataType.simpleString()
     pairs_left = pairs
     pairs_left = saved(
-        on_both(sets, {"n_shingles": "n", "sketch": "sketch"}).mapInArrow(
-            _sketches_close(similarity), f"a {id_type}, b {id_type}"
+        map_batches(
+            on_both(sets, {"n_shingles": "n", "sketch": "sketch"}),
+            _sketches_close(similarity),
+            f"a {id_type}, b {id_type}",
         )
     )
     ids = saved(pairs_left.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    whole = with_ids_in(texts, ids, "id").mapInArrow(_set_rows(size), f"id {id_type}, hashes binary")
+    whole = map_batches(with_ids_in(texts, ids, "id"), _set_rows(size), f"id {id_type}, hashes binary")
     return saved(
-        on_both(whole, {"hashes": "hashes"}).mapInArrow(_sets_similar(similarity), f"a {id_type}, b {id_type}")
+        map_batches(on_both(whole, {"hashes": "hashes"}), _sets_similar(similarity), f"a {id_type}, b {id_type}")
     )
 
 
@@ -304,7 +306,8 @@ def near_copy_groups(
     id_type = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     sets = saved(
-        texts.mapInArrow(
+        map_batches(
+            texts,
             _describe(shingle_words, similarity),
             f"id {id_type}, n_shingles long, digest_a long, digest_b long, sketch binary, skip_0 int, skip_1 int",
         )
@@ -314,8 +317,8 @@ def near_copy_groups(
     least = known.groupBy(*digest).agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     copies = saved(known.join(least, digest).where("id != first").select("id", "first").distinct())
 
-    keyed = texts.where("id IS NOT NULL").mapInArrow(
-        _blocks(shingle_words, similarity), f"id {id_type}, keys array<bigint>"
+    keyed = map_batches(
+        texts.where("id IS NOT NULL"), _blocks(shingle_words, similarity), f"id {id_type}, keys array<bigint>"
     )
     same_key = Window.partitionBy("key")
     shared = (
@@ -372,10 +375,10 @@ def near_copy_groups(
         .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
         .select("key", F.least("part", "with").alias("x"), F.greatest("part", "with").alias("y"), "part", "id", "component", "n", "sketch")
     )
-    compared = (
-        many.repartition("key", "x", "y")
-        .sortWithinPartitions("key", "x", "y")
-        .mapInArrow(_close_in_group(similarity), f"id {id_type}, other {id_type}")
+    compared = map_batches(
+        many.repartition("key", "x", "y").sortWithinPartitions("key", "x", "y"),
+        _close_in_group(similarity),
+        f"id {id_type}, other {id_type}",
     )
     second_pairs = saved(
         listed.unionByName(compared)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import ctypes
+import gc
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +30,24 @@ def _limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_OPTION, str(BATCH_BYTES))
 
 
+def _hand_back_memory() -> None:
+    """Return freed memory to the system. Spark's Python workers live on after a
+    task, and what the allocator holds back would be missing in later stages."""
+    gc.collect()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
-    """``df.mapInArrow`` with batches of limited size."""
+    """``df.mapInArrow`` with batches of limited size and workers that give their memory back."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _hand_back_memory()
+
     _limit_batches(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(run, schema)
 
 
 def saved(df: DataFrame) -> DataFrame:
