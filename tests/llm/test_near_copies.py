@@ -63,6 +63,22 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, seed, together):
     assert found_groups(near_copy_groups(df)) == expected_groups(rows)
 
 
+def test_every_short_pair_is_found(spark):
+    """Made-up texts of 14 to 80 shingles, each with a copy that has a word more or another word."""
+    rng = random.Random(5)
+    rows = []
+    for pair in range(1_500):
+        size = (14, 46, 80)[pair % 3]
+        base = [f"p{pair}w{rng.randrange(10**6)}" for _ in range(size + 4)]
+        edited = [*base, "more"]
+        if size > 14:
+            edited = list(base)
+            edited[rng.randrange(len(base))] = "other"
+        rows += [(2 * pair, " ".join(base)), (2 * pair + 1, " ".join(edited))]
+    found = found_groups(near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [i for i, (_, component) in found.items() if component != i - i % 2] == []
+
+
 def test_odd_rows(spark):
     text = "one two three four five six seven"
     rows = [(5, text, "a"), (5, text, "a"), (3, text, None), (None, text, "b"), (9, None, "c")]

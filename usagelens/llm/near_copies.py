@@ -74,17 +74,18 @@ def _block_keys(hashes: np.ndarray, band: Band, similarity: Fraction) -> tuple[n
 
     A block's key is the exclusive or of its shingles' hashes. Blocks without
     shingles give no key. If so many are empty that two similar sets might
-    agree on empty ones only, the set's first shingles in hash order are its
-    keys instead: similar sets share one of those.
+    agree on empty ones only, the set's first shingles in hash order are keys
+    too: two such sets share one of those. A similar set with more filled
+    blocks shares a block with it, so the blocks stay keys as well.
     """
     block = ((hashes >> np.uint64(32)) * np.uint64(band.blocks)) >> np.uint64(32)
     begins = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
     spare = len(begins) - band.differences - 1
-    if spare >= 0:
-        keys = np.bitwise_xor.reduceat(hashes, begins) ^ mix(block[begins] + np.uint64(band.number << 32))
-    else:
+    keys = np.bitwise_xor.reduceat(hashes, begins) ^ mix(block[begins] + np.uint64(band.number << 32))
+    if spare < 0:
         needed = -int(-len(hashes) * similarity // 1)
-        keys = hashes[: len(hashes) - needed + 1] ^ mix(np.array([band.number], np.uint64) ^ _SALT)
+        first = hashes[: len(hashes) - needed + 1] ^ mix(np.array([band.number], np.uint64) ^ _SALT)
+        keys = np.concatenate([keys, first])
     return (mix(keys) & ~np.uint64(1)) | np.uint64(band.number & 1), max(0, spare)
 
 
