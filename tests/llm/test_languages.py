@@ -1,5 +1,7 @@
 """Language labels: accuracy on held-out documents, mixed texts, odd rows."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import is_held_out
@@ -25,6 +27,21 @@ def test_held_out_accuracy_and_odd_texts(spark, documents):
     assert label_languages(rows.limit(0), model).collect() == []
 
 
+def test_rare_languages_are_learned(spark):
+    """Made-up languages, one of which has 4 of 4,004 documents."""
+    rng = random.Random(3)
+    letters = {"aa": "abcdefg", "bb": "hijklmn", "cc": "opqrstu"}
+
+    def text(lang):
+        return " ".join("".join(rng.choices(letters[lang], k=5)) for _ in range(30))
+
+    rows = [(i, text(lang), lang) for i, lang in enumerate(["aa", "bb"] * 2_000 + ["cc"] * 4)]
+    model = train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.labels == ["aa", "bb", "cc"]
+    new = spark.createDataFrame([(text(lang), lang) for lang in letters for _ in range(5)], "text string, lang string")
+    assert all(r["lang_pred"] == r["lang"] and r["score"] > 0.5 for r in label_languages(new, model).collect())
+
+
 def test_without_labels_nothing_is_known(spark):
     rows = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert train_language_model(rows) is None

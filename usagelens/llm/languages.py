@@ -13,12 +13,13 @@ side by side.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagelens.llm.tables import map_batches
@@ -26,7 +27,9 @@ from usagelens.llm.words import Slice, slices
 
 UNDETERMINED = "und"
 CHAIN_WORDS = 64
-TRAINING_ROWS = 400
+TRAINING_ROWS = 400  # shared by the languages
+LEAST_ROWS = 25  # of each language, however many there are
+SAMPLED_PARTS = 16
 TRAINING_CHARS = 20_000
 TRAINING_STEPS = 25
 TABLE_BITS = 17
@@ -192,17 +195,30 @@ def _train(texts: list[str], names: list[str]) -> LanguageModel:
 def train_language_model(
     labelled: DataFrame, text_column: str = "text", label_column: str = "lang", order_column: str = "doc_id"
 ) -> LanguageModel | None:
-    """Fit a model to up to TRAINING_ROWS rows with a text of at most
-    TRAINING_CHARS characters and a label, chosen by a hash of ``order_column``.
-    None if there is no such row."""
+    """Fit a model to rows with a label and a text of at most TRAINING_CHARS characters.
+
+    Every label is learned, from an equal share of TRAINING_ROWS or LEAST_ROWS
+    rows, whichever is more, or from all it has; those of a label with fewer
+    than LEAST_ROWS are repeated, so that it isn't outweighed. Rows are chosen by a hash of
+    ``order_column`` and the text, without shuffling texts; the rows of a
+    frequent label are narrowed down in parts. None if there is no such row.
+    """
     text, label = F.col(text_column), F.col(label_column)
     rows = (
         labelled.where(label.isNotNull() & text.rlike(r"\p{L}") & (F.length(text) <= TRAINING_CHARS))
-        .select(text.alias("text"), label.alias("label"), F.xxhash64(order_column).alias("h"))
-        .orderBy("h", "text")
-        .limit(TRAINING_ROWS)
-        .collect()
+        .select(text.alias("text"), label.alias("label"), F.xxhash64(order_column, text_column).alias("h"))
     )
+    first = rows.select("label", "h").distinct()
+    for keys in (["label", F.pmod("h", F.lit(SAMPLED_PARTS))], ["label"]):
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy("h"))
+        first = first.withColumn("rank", rank).where(F.col("rank") <= TRAINING_ROWS)
+    ranked = first.collect()
+    share = max(LEAST_ROWS, TRAINING_ROWS // max(1, len({r["label"] for r in ranked})))
+    chosen = {(r["h"], r["label"]) for r in ranked if r["rank"] <= share}
+    found = rows.where(F.col("h").isin([h for h, _ in chosen])).dropDuplicates(["h", "label"]).collect()
+    rows = sorted((r for r in found if (r["h"], r["label"]) in chosen), key=lambda r: (r["h"], r["label"]))
+    counts = Counter(r["label"] for r in rows)
+    rows = [r for r in rows for _ in range(-(-LEAST_ROWS // counts[r["label"]]))]
     return _train([r["text"] for r in rows], [r["label"] for r in rows]) if rows else None
 
 
