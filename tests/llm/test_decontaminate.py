@@ -1,6 +1,10 @@
 """Benchmark leaks with replaced words, at text edges and in odd rows."""
 
-from usagelens.llm.decontaminate import leaked_passages, without_leaks
+from itertools import combinations
+
+import pyarrow as pa
+
+from usagelens.llm.decontaminate import SeedIndex, _find, leaked_passages, without_leaks
 
 ITEM = "the quick brown fox jumps over the lazy dog while seven wizards boil a large pot of thick soup"
 
@@ -29,6 +33,17 @@ def test_short_items_match_only_as_a_whole(spark):
     assert leaks(spark, ["say one two three four five six seven now", "one two three four"], ["one two three four five six seven"]) == {(0, 0)}
 
 
+def test_finds_every_choice_of_replaced_words():
+    for length, replaced in [(6, 1), (7, 1), (8, 1), (9, 1), (10, 2), (11, 2), (12, 2), (15, 2)]:
+        item = [f"w{i}" for i in range(length)]
+        index = SeedIndex.of([" ".join(item)])
+        for places in combinations(range(length), replaced):
+            text = " ".join(["before", *("other" if i in places else w for i, w in enumerate(item)), "after"])
+            batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([text])], ["doc", "text"])
+            (found,) = _find(index, pa.array([7]))(iter([batch]))
+            assert found.column("same").to_pylist() == [length - replaced], (length, places)
+
+
 def test_passages_do_not_reach_over_text_borders(spark):
     half = ITEM.split()
     assert leaks(spark, [" ".join(half[:9]), " ".join(half[9:])], [ITEM]) == set()

@@ -1,7 +1,8 @@
 """Benchmark passages inside documents, found by spaced seeds.
 
 A seed is a fixed mask over a run of words that ignores some positions, so a
-replaced word does no harm where the mask doesn't look. The seed hashes of all
+replaced word does no harm where the mask doesn't look. The masks of a stretch
+cover every choice of words that may differ in it. The seed hashes of all
 benchmark items are looked up at every word of every document. Around each hit
 the item is laid over the document without gaps, and it counts as leaked if
 nearly all words agree over a long enough stretch.
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +22,10 @@ from pyspark.sql import functions as F
 from usagelens.llm.tables import map_batches, saved, without_ids_in
 from usagelens.llm.words import Slice, mix, slices
 
-MASKS = ("11101100111", "11010011111", "11111001011", "1110100110111")
 OVERLAP_WORDS = 12
 AGREEMENT = 0.8
 SHORTEST_ITEM = 6
+MASK_BLOCKS = 4
 BLOCK_CHARS = 20_000_000
 
 _PLACE = np.random.default_rng(11).integers(1, 2**62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -44,6 +46,21 @@ def _plain_hashes(part: Slice) -> np.ndarray:
     return Slice(part.rows, data, part.offsets, starts, ends, part.first).word_hashes()
 
 
+def stretch_masks(length: int) -> list[tuple[str, int]]:
+    """(mask, its place in the stretch) of the masks that find a stretch of ``length`` words.
+
+    The stretch is cut into MASK_BLOCKS blocks. As many words as may differ lie
+    in as many blocks at most, and one mask uses just the others.
+    """
+    may_differ = max(n for n in range(length) if length - n >= AGREEMENT * length)
+    cuts = [i * length // MASK_BLOCKS for i in range(MASK_BLOCKS + 1)]
+    masks = []
+    for used in combinations(range(MASK_BLOCKS), MASK_BLOCKS - may_differ):
+        mask = "".join("01"[i in used] * (cuts[i + 1] - cuts[i]) for i in range(MASK_BLOCKS))
+        masks.append((mask.strip("0"), mask.index("1")))
+    return masks
+
+
 def _seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     """Hash of the words under the mask, for every position at which it fits."""
     n = len(words) - len(mask) + 1
@@ -70,20 +87,18 @@ class SeedIndex:
             hashes = _plain_hashes(part)
             for i, row in enumerate(part.rows):
                 words[row] = hashes[part.first[i] : part.first[i + 1]]
-        masks = [*MASKS, *{"1" * len(w) for w in words if SHORTEST_ITEM <= len(w) < max(map(len, MASKS))}]
+        masks = {n: stretch_masks(n) for n in range(SHORTEST_ITEM, OVERLAP_WORDS + 1)}
+        entries: dict[str, set[tuple[int, int, int]]] = {}
+        for item, w in enumerate(words):
+            length = min(OVERLAP_WORDS, len(w))
+            for mask, place in masks.get(length, ()):
+                hashes = _seed_hashes(w, mask).tolist()
+                places = range(place, place + len(w) - length + 1)
+                entries.setdefault(mask, set()).update((hashes[at], item, at) for at in places)
         seeds = {}
-        for mask in masks:
-            whole = "0" not in mask
-            found = [
-                (h, item, at)
-                for item, w in enumerate(words)
-                if len(w) >= SHORTEST_ITEM and (not whole or len(w) == len(mask))
-                for at, h in enumerate(_seed_hashes(w, mask).tolist())
-            ]
-            if found:
-                found.sort()
-                h, item, at = zip(*found)
-                seeds[mask] = np.array(h, np.uint64), np.array(item), np.array(at)
+        for mask, found in entries.items():
+            h, item, at = zip(*sorted(found))
+            seeds[mask] = np.array(h, np.uint64), np.array(item), np.array(at)
         return cls(words, seeds)
 
     def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
