@@ -30,6 +30,17 @@ def test_keeps_the_article_and_nothing_around_it():
     ]
 
 
+def test_keeps_all_parts_of_an_article():
+    long = [f"Paragraph {i} has quite a few words, as those of an article do, and then some more." for i in range(9)]
+    p = [f"<p>{x}</p>" for x in long]
+    heading = f"<body><nav>Menu</nav><h1>A title</h1><div class=content>{''.join(p)}</div></body>"
+    assert main_text(heading).split("\n") == ["A title", *long]
+    sections = f"<body><div><section>{''.join(p[:7])}</section><section>{''.join(p[7:])}</section></div></body>"
+    assert main_text(sections).split("\n") == long
+    articles = f"<body><article>{''.join(p[:7])}</article><p>Between</p><article>{''.join(p[7:])}</article></body>"
+    assert main_text(articles).split("\n") == long
+
+
 def test_odd_pages():
     assert [main_text(h) for h in (None, "", "<nav>a</nav>", "<!-- x --><script>1")] == ["", "", "", ""]
     assert main_text("plain text") == "plain text"

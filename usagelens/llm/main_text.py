@@ -4,9 +4,10 @@ The page runs through the standard library's HTML parser as a stream of events.
 Every block-level tag ends a line. A line's score is its text length for each
 tag in it, nothing for links and for the elements and class names that pages
 use for menus, notices and the like. Scores are smoothed along the page with a
-Gaussian, lines above a threshold form clusters, and the container around the
-heaviest cluster is the article: all its own lines are kept, so short
-paragraphs between long ones stay.
+Gaussian, lines above a threshold form clusters together with the headings just
+before them, and the innermost container around all clusters is the article: all
+its lines are kept, so short paragraphs between long ones stay. On pages that
+mark their articles, the same holds for the clusters in marked elements.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from usagelens.llm.tables import map_batches
 
 SMOOTHING_LINES = 1.5
 THRESHOLD = 0.5  # of the mean smoothed score
+HEADING_REACH = 4  # lines from a heading to the text below it
 
 INVISIBLE = {"script", "style", "noscript", "template", "svg", "math", "iframe", "object", "canvas", "head", "title", "select", "option", "datalist", "audio", "video"}
 ASIDE = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "fieldset", "label", "textarea", "input"}
@@ -34,6 +36,7 @@ BLOCKS = {
     "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li",
     "main", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 }
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 CONTAINERS = {"article", "main", "section", "div", "body", "td"}
 # Words in an element's class, id or role that mark what surrounds an article.
 AROUND = re.compile(
@@ -67,6 +70,7 @@ class Line:
     parts: list[str] = field(default_factory=list)
     tags: int = 1
     linked: int = 0
+    heading: bool = False
 
     def text(self) -> str:
         return _SPACE.sub(" ", "".join(self.parts)).strip()
@@ -121,6 +125,7 @@ class PageLines(HTMLParser):
             self.path.append(number)
         if tag in BLOCKS:
             self._break()
+            self.lines[-1].heading = tag in HEADINGS
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -167,18 +172,16 @@ def main_text(html: str | None) -> str:
     score = np.array([max(0, len(text) - line.linked) / line.tags for line, text in lines])
     smoothed = _smooth(score)
     chosen = smoothed >= THRESHOLD * smoothed.mean()
-    weight = dict.fromkeys(page.kinds, 0.0)
-    for (line, _), s, c in zip(lines, score, chosen):
-        for container in line.containers if c else ():
-            weight[container] += s
-    marked = [c for c, kind in page.kinds.items() if kind in ("article", "main") and weight[c] > 0]
+    for i in np.flatnonzero([line.heading for line, _ in lines]):
+        chosen[i] |= score[i] > 0 and chosen[i : i + HEADING_REACH + 1].any()
+    paths = [line.containers for (line, _), s, c in zip(lines, score, chosen) if c and s > 0] or [(0,)]
+    marked = {c for path in paths for c in path if page.kinds[c] in ("article", "main")}
     if marked:
-        # The innermost marked container that still holds nearly all of the marked text.
-        most = max(weight[c] for c in marked)
-        article = max(c for c in marked if weight[c] >= 0.9 * most)
-    else:
-        article = max(c for c, w in weight.items() if w >= 0.7 * weight[0])
-    return "\n".join(text for line, text in lines if article in line.containers)
+        paths = [path for path in paths if not marked.isdisjoint(path)]
+    around = set(paths[0]).intersection(*paths)
+    # Sibling articles without a marked element around them are all kept, and nothing between them.
+    article = {max(around & marked or around)} if not marked or around & marked else marked
+    return "\n".join(text for line, text in lines if not article.isdisjoint(line.containers))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
