@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from usagelens.llm.bpe import encode_texts
 from usagelens.llm.chats import chat_transcripts
+from usagelens.llm.collocations import collocations
 from usagelens.llm.decontaminate import leaked_passages
 from usagelens.llm.languages import label_languages, train_language_model
 from usagelens.llm.main_text import extract_main_text
 from usagelens.llm.near_copies import near_copy_groups
+from usagelens.llm.packing import pack_documents
 from usagelens.llm.personal_data import KINDS, count_of, find_personal_data, learn_labelers, span_list
 from usagelens.llm.quality_rules import judge_quality
 from usagelens.llm.quality_votes import score_quality, train_vote_model
-from usagelens.llm.tables import read_table
+from usagelens.llm.tables import read_table, saved
 from usagelens.llm.web_archive import read_archives, write_archives
 
 TOKENIZER = "word_bpe_49k.json"
@@ -111,3 +113,18 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Render the conversations that no longer one contains."""
     return chat_transcripts(read_table(spark, tables_dir, "conversations"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into training sequences; a checksum of each piece stands for its ids."""
+    pieces = pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_json())
+    return saved(
+        pieces.select(
+            "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+        )
+    )
+
+
+def phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the best word collocations of every language."""
+    return collocations(read_table(spark, tables_dir, "documents"))

@@ -23,7 +23,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def _limit_batches(spark: SparkSession) -> None:
+def limit_batches(spark: SparkSession) -> None:
     """Limit Arrow batches to BATCH_BYTES, unless the session has a limit of its
     own: by default they hold 10,000 rows, however long the texts are."""
     if spark.conf.get(_BATCH_OPTION, None) is None:
@@ -46,7 +46,7 @@ def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
         yield from function(batches)
         _hand_back_memory()
 
-    _limit_batches(df.sparkSession)
+    limit_batches(df.sparkSession)
     return df.mapInArrow(run, schema)
 
 
@@ -57,7 +57,7 @@ def saved(df: DataFrame) -> DataFrame:
     an executor never repeats the work before them.
     """
     spark = df.sparkSession
-    _limit_batches(spark)
+    limit_batches(spark)
     path = qualified(spark, shared_work_dir(spark, "llm"))
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -15,9 +15,6 @@ import pyarrow as pa
 
 SLICE_BYTES = 1 << 18
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
-
 _random = np.random.default_rng(20240611)
 _BYTE = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]
@@ -62,6 +59,16 @@ class Slice:
     ends: np.ndarray
     first: np.ndarray
 
+    def words(self, data: np.ndarray | None = None) -> pa.Array:
+        """Each word as a string; ``data`` may stand in for the slice's bytes, such as lower-cased ones."""
+        if not len(self.starts):
+            return pa.array([], pa.string())
+        # Words and the gaps between them follow each other in the same bytes: every second one is a word.
+        edges = np.stack([self.starts, self.ends], axis=1).ravel().astype(np.int32)
+        data = np.ascontiguousarray(self.data if data is None else data)
+        both = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
+        return both.take(pa.array(np.arange(0, len(edges) - 1, 2)))
+
     def word_hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same for A-Z and a-z."""
         out = np.empty(len(self.starts), np.uint64)
@@ -78,8 +85,19 @@ class Slice:
         return mix(out)
 
 
-def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Slice]:
-    """The rows of a string column, in slices of about ``limit`` bytes; null counts as empty."""
+def separators(*codes: int) -> np.ndarray:
+    """A table of the ASCII codes that stand between words."""
+    table = np.zeros(256, bool)
+    table[list(codes)] = True
+    return table
+
+
+SPACE = separators(0x20, *range(0x09, 0x0E))
+
+
+def slices(texts: pa.Array, limit: int = SLICE_BYTES, apart: np.ndarray = SPACE) -> Iterator[Slice]:
+    """The rows of a string column, in slices of about ``limit`` bytes; null
+    counts as empty. Words end at the codes of ``apart``."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.cast(pa.large_string())
@@ -94,7 +112,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Slice]:
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, "right")) - 1)
         part, own = data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at]
         inside = np.zeros(len(part) + 2, bool)
-        np.logical_not(_SPACE[part], out=inside[1:-1])
+        np.logical_not(apart[part], out=inside[1:-1])
         edge = own[(own > 0) & (own < len(part))]
         begins, stops = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
         begins[edge] |= inside[edge + 1]
