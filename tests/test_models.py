@@ -172,7 +172,8 @@ def test_forecast_matches_least_squares(spark, sf001):
         ys = np.array([y for _, y in pts])
         if len(pts) > 1 and np.ptp(xs) > 0:
             slope, intercept = np.polyfit(xs, ys, 1)
-            expected = max(0.0, slope * (own_last[e] + 1) + intercept)
+            trend = slope * (own_last[e] + 1) + intercept - ys.mean()
+            expected = max(0.0, ys.mean() + models.TREND_SHARE * trend)
         else:
             expected = max(0.0, ys.mean())
         assert got[e]["forecast_ratio"] == pytest.approx(expected, rel=1e-6, abs=1e-9)
@@ -182,15 +183,15 @@ def test_forecast_matches_least_squares(spark, sf001):
     assert usage.count() > 0
 
 
-def test_forecast_is_accurate_on_a_trend(spark):
-    # Made-up linear trend: held-out next month is predicted exactly.
+def test_forecast_follows_a_trend(spark):
+    # Made-up linear trend: the forecast goes part of the way from the mean to the next month.
     rows = [
         {"entity": "riser", "usage_ratio": 0.1 + 0.01 * m, "period": f"2024-{m + 1:02d}", "source_file": "f"}
         for m in range(11)
     ]
     got = models.usage_forecast(_usage_rows(spark, rows)).collect()
     assert got[0]["period"] == "2024-12"
-    assert got[0]["forecast_ratio"] == pytest.approx(0.1 + 0.01 * 11)
+    assert got[0]["forecast_ratio"] == pytest.approx(0.15 + models.TREND_SHARE * 0.06)
 
 
 def test_approx_operators_on_odd_rows(spark):
@@ -226,3 +227,18 @@ def test_unused_item_scores_match_brute_force(spark, sf001, block_size):
         for (_, product, score), (neg, expected) in zip(rows, scored):
             assert score == pytest.approx(-neg, rel=1e-5, abs=1e-6)
             assert product not in used[user]
+
+
+def test_backtest_equals_forecasts_of_the_past(spark, sf001):
+    """Each month's forecast is what usage_forecast gives where the table ends before it."""
+    usage = read_usage(spark, sf001).select("entity", "period", "usage_ratio").checkpoint()
+    rows = [r for r in models.forecast_backtest(usage).collect()]
+    for month in ("2017-03", "2021-11", "2025-10"):
+        known = {r["entity"]: r for r in models.usage_forecast(usage.where(usage.period < month)).collect()}
+        tested = [r for r in rows if r["period"] == month]
+        assert tested
+        for r in tested:
+            assert r["forecast"] == pytest.approx(known[r["entity"]]["forecast_ratio"], abs=1e-9)
+            assert r["previous"] == pytest.approx(known[r["entity"]]["last_ratio"])
+    assert len(rows) > 1000
+    assert sum(abs(r["forecast"] - r["actual"]) for r in rows) <= sum(abs(r["previous"] - r["actual"]) for r in rows)

@@ -13,6 +13,7 @@ from usagelens.functions.scalar import (
     period_to_date,
     previous_period,
     ratio_to_percent,
+    tidy_name,
 )
 
 __all__ = [
@@ -28,4 +29,5 @@ __all__ = [
     "period_to_date",
     "previous_period",
     "ratio_to_percent",
+    "tidy_name",
 ]

@@ -91,10 +91,22 @@ def period_from_path(c: Column | str) -> Column:
     return F.substring_index(F.substring_index(_col(c), "/", -1), "_", 1)
 
 
+def _tidy_one(name: str | None) -> str | None:
+    return None if name is None else unicodedata.normalize("NFC", name).strip()
+
+
 def _fold_one(name: str | None) -> str | None:
-    if name is None:
-        return None
-    return unicodedata.normalize("NFC", name).strip().casefold()
+    return None if name is None else _tidy_one(name).casefold()
+
+
+@F.pandas_udf(T.StringType())
+def _tidy_series(names: pd.Series) -> pd.Series:
+    return names.map(_tidy_one)
+
+
+def tidy_name(c: Column | str) -> Column:
+    """A name in Unicode NFC without outer white space."""
+    return _tidy_series(_col(c))
 
 
 @F.pandas_udf(T.StringType())

@@ -11,7 +11,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer, StringIndexer
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagelens.functions import is_valid_period, month_index
@@ -20,6 +20,7 @@ from usagelens.sources.storage import ensure_checkpoint_dir
 DEFAULT_CLUSTERS = 8
 DEFAULT_SUGGESTIONS = 5
 FORECAST_WINDOW_MONTHS = 12
+TREND_SHARE = 0.25
 
 
 def _summed(usage: DataFrame, facet: str, key: str) -> DataFrame:
@@ -187,6 +188,31 @@ def item_recommendations(
     )
 
 
+def _monthly_ratios(usage: DataFrame) -> DataFrame:
+    """(entity, period, y, x): mean usage ratio of each valid month that has one; x counts months."""
+    return (
+        usage.where(is_valid_period("period"))
+        .groupBy("entity", "period")
+        .agg(F.avg("usage_ratio").alias("y"))
+        .where(F.col("y").isNotNull())
+        .withColumn("x", month_index("period").cast("double"))
+    )
+
+
+def _line_sums() -> dict[str, Column]:
+    """The five sums that a least-squares line is made of, as aggregates over months."""
+    x, y = F.col("x"), F.col("y")
+    return {"n": F.count("y"), "sx": F.sum("x"), "sy": F.sum("y"), "sxx": F.sum(x * x), "sxy": F.sum(x * y)}
+
+
+def _next_month(x: Column) -> Column:
+    """What the months in the sums of :func:`_line_sums` lead one to expect in the month after ``x``."""
+    n, sx, sy, sxx, sxy = (F.col(c).cast("double") for c in ("n", "sx", "sy", "sxx", "sxy"))
+    spread = n * sxx - sx * sx
+    slope = F.when(spread > 1e-12, (n * sxy - sx * sy) / spread).otherwise(F.lit(0.0))
+    return F.greatest(F.lit(0.0), sy / n + TREND_SHARE * slope * (x + 1 - sx / n))
+
+
 def usage_forecast(usage: DataFrame, window_months: int = FORECAST_WINDOW_MONTHS) -> DataFrame:
     """(entity, period, forecast_ratio, n_months, last_ratio): next month's
     mean usage ratio for every entity that has a ratio in a valid month.
@@ -194,34 +220,20 @@ def usage_forecast(usage: DataFrame, window_months: int = FORECAST_WINDOW_MONTHS
     Each entity's monthly means in the ``window_months`` up to its own last
     month are fitted with a least-squares line (slope and intercept from five
     sums, one aggregation). The forecast for the month after the table's last
-    period is the line one month after the entity's last, floored at zero: an
-    entity that has been away is expected back at the level it was heading
-    for. With one month, or no spread in months, it is the mean.
+    period is the mean of these months, moved along TREND_SHARE of the line's
+    slope to the month after the entity's last, floored at zero: an entity that
+    has been away is expected back at the level it was heading for. Months vary
+    too much for the whole slope (see :func:`forecast_backtest`). With one
+    month it is that month's mean.
     """
-    monthly = (
-        usage.where(is_valid_period("period"))
-        .groupBy("entity", "period")
-        .agg(F.avg("usage_ratio").alias("y"))
-        .where(F.col("y").isNotNull())
-        .withColumn("x", month_index("period").cast("double"))
-    )
+    monthly = _monthly_ratios(usage)
     own_last = monthly.groupBy("entity").agg(F.max("x").alias("own_x"))
     recent = monthly.join(own_last, "entity").where(F.col("x") > F.col("own_x") - window_months)
     fit = recent.groupBy("entity").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("x").alias("sx"),
-        F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"),
+        *(total.alias(name) for name, total in _line_sums().items()),
         F.max("own_x").alias("own_x"),
         F.max_by("y", "x").alias("last_ratio"),
     )
-    n = F.col("n").cast("double")
-    denom = n * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom > 1e-12, (n * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    mean_x = F.col("sx") / n
-    mean_y = F.col("sy") / n
-    forecast = F.greatest(F.lit(0.0), mean_y + slope * (F.col("own_x") + 1 - mean_x))
     target = F.col("last_x") + 1
     year = F.floor(target / 12).cast("int")
     month = (target - year * 12 + 1).cast("int")
@@ -230,7 +242,34 @@ def usage_forecast(usage: DataFrame, window_months: int = FORECAST_WINDOW_MONTHS
     return fit.join(F.broadcast(last)).select(
         "entity",
         period.alias("period"),
-        forecast.alias("forecast_ratio"),
+        _next_month(F.col("own_x")).alias("forecast_ratio"),
         F.col("n").alias("n_months"),
         "last_ratio",
     )
+
+
+def forecast_backtest(usage: DataFrame, window_months: int = FORECAST_WINDOW_MONTHS) -> DataFrame:
+    """(entity, period, actual, previous, forecast): every past month as
+    :func:`usage_forecast` would have seen it coming.
+
+    One row for each month of an entity but its first. ``actual`` is the mean
+    usage ratio of the month, ``previous`` that of the entity's month before,
+    and ``forecast`` comes from earlier months alone: sums over a sliding range
+    of months give the line at each month, and the next month is measured
+    against it. Comparing the errors of ``previous`` and ``forecast`` tells
+    whether forecasts are worth more than repeating the last figure.
+    """
+    months = Window.partitionBy("entity").orderBy("x")
+    seen = months.rangeBetween(1 - window_months, 0)
+    series = _monthly_ratios(usage).withColumns({name: total.over(seen) for name, total in _line_sums().items()})
+    return (
+        series.withColumn("expected", _next_month(F.col("x")))
+        .select(
+            "entity",
+            "period",
+            F.col("y").alias("actual"),
+            F.lag("y").over(months).alias("previous"),
+            F.lag("expected").over(months).alias("forecast"),
+        )
+        .where(F.col("previous").isNotNull())
+    )

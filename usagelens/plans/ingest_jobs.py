@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from usagelens.operators import coverage
+from usagelens.operators import coverage, matchups
 from usagelens.schema import USAGE_COLUMNS
 from usagelens.sources import intake, snapshots
 from usagelens.sources.storage import ensure_checkpoint_dir, open_folder, qualified, shared_work_dir
@@ -290,6 +290,16 @@ def replace_snapshot_deliveries(spark: SparkSession, tables_dir: str, table: str
     return read_loaded_table(spark, table)
 
 
+def counter_matchups(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Pool the checks-and-counters figures of the intake's snapshot files into
+    one table of all matchups, written to ``table``; returns that table."""
+    table = table or posixpath.join(shared_work_dir(spark, "counter_matchups"), "matchups")
+    files = intake.eligible_files(read_landing(spark, tables_dir))
+    found = matchups.counter_matchups(snapshots.opponent_figures(files))
+    found.write.parquet(table)
+    return spark.read.schema(found.schema).parquet(table)
+
+
 def missing_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Months of each game format and rating cutoff that the usage table
     lacks, and whether a usable file already waits in the intake."""

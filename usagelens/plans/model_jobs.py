@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from usagelens.operators import models, reports, similarity
+from usagelens.operators import models, reports, similarity, teams
 from usagelens.plans import defaults
 from usagelens.sources.tables import read_requests, read_usage
 
@@ -43,6 +43,16 @@ def usage_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.usage_forecast(read_usage(spark, tables_dir))
 
 
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every past month of each entity beside its forecast from the months before it."""
+    return models.forecast_backtest(read_usage(spark, tables_dir))
+
+
+def suggest_teams(spark: SparkSession, tables_dir: str, size: int = teams.TEAM_SIZE) -> DataFrame:
+    """A full team around every entity, built from its most frequent partners."""
+    return teams.suggest_teams(read_usage(spark, tables_dir), size)
+
+
 # What batch_report_requests returns, as DuckDB SQL over the same tables.
 _BOUNDS = (
     "(r.start_period IS NULL OR x.period >= r.start_period) "

@@ -48,11 +48,12 @@ def snapshot_battle_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshot_explode_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(source_file, doc_index, entity, stats): one row per entity entry."""
-    return _documents(spark, tables_dir).select(
+    entries = _documents(spark, tables_dir).select(
         "source_file",
         F.col("doc_index").cast("int").alias("doc_index"),
-        F.explode(F.col("doc").getField("data")).alias("entity", "stats"),
+        F.explode(F.col("doc").getField("data")).alias("entity", "text"),
     )
+    return entries.select("source_file", "doc_index", "entity", snapshots.entry_fields(F.col("text")).alias("stats"))
 
 
 def snapshot_flatten_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -113,7 +113,7 @@ def _n_entries(doc: Column) -> Column:
     return F.when(data.isNull(), F.lit(0)).otherwise(F.size(data))
 
 
-def _entry(text: Column) -> Column:
+def entry_fields(text: Column) -> Column:
     """The typed fields of one entity entry."""
     return F.from_json(text, ENTRY_SCHEMA, _STRICT)
 
@@ -130,7 +130,7 @@ def _entry_mistyped(text: Column) -> Column:
         ]
         return reduce(lambda a, b: a | b, checks)
 
-    parsed = F.struct(_entry(text).alias("typed"), F.from_json(text, RAW_ENTRY_SCHEMA, _STRICT).alias("raw"))
+    parsed = F.struct(entry_fields(text).alias("typed"), F.from_json(text, RAW_ENTRY_SCHEMA, _STRICT).alias("raw"))
     found = F.transform(F.array(parsed), fields_mistyped)[0]
     return F.when(text.isNull(), F.lit(False)).when(~_is_object(text), F.lit(True)).otherwise(
         F.coalesce(found, F.lit(False))
@@ -196,10 +196,11 @@ def parse_documents(files: DataFrame, with_status: bool = True, keep_body: bool
     return out.select(*keep, "period", "docs", status.alias("status"), n_rows.alias("n_rows"))
 
 
-def rows_from_documents(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Usage rows of parsed files: one row per entity entry per document."""
+def loaded_entries(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Entity entries of the documents that load rows, each as JSON text
+    (``_text``), with the document's battle count (``_battles``)."""
     doc = F.col("doc")
-    entries = (
+    return (
         parsed.select(*extra, "period", "source_file", F.explode("docs").alias("doc"))
         .where(doc.isNotNull() & ~_battles(doc).eqNullSafe(0))
         .select(
@@ -209,8 +210,12 @@ def rows_from_documents(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataF
             _battles(doc).alias("_battles"),
             F.explode(doc.getField("data")).alias("entity", "_text"),
         )
-        .withColumn("_e", _entry(F.col("_text")))
     )
+
+
+def rows_from_documents(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Usage rows of parsed files: one row per entity entry per document."""
+    entries = loaded_entries(parsed, extra).withColumn("_e", entry_fields(F.col("_text")))
     e = F.col("_e")
     raw_count = e.getField(RAW_COUNT_FIELD)
     return entries.select(
@@ -257,6 +262,41 @@ def snapshot_documents(files: DataFrame) -> DataFrame:
     )
 
 
+# An entry's figures of how it fares against opponents; the usage table leaves them out.
+COUNTERS_FIELD = "Checks and Counters"
+_NUMBER = "^(BIGINT|DECIMAL|DOUBLE)"
+
+
+def opponent_figures(files: DataFrame) -> DataFrame:
+    """(source_file, entity, opponent, encounters, rate): one row per opponent
+    of every loaded entity entry whose value is a list starting with two numbers.
+
+    Values are read one by one, so a value of another kind, or one that is no
+    valid JSON on its own terms (an object with a repeated key), is passed over
+    and its neighbours stay.
+    """
+    entries = loaded_entries(parse_documents(files, with_status=False))
+    field = F.from_json("_text", RAW_ENTRY_SCHEMA, _STRICT).getItem(COUNTERS_FIELD)
+    typed = F.from_json("field", "map<string,variant>", _STRICT)
+    one_by_one = F.transform_values(F.from_json("field", RAW_ENTRY_SCHEMA, _STRICT), lambda _, text: F.try_parse_json(text))
+    figures = (
+        entries.select("source_file", "entity", field.alias("field"))
+        .where(_is_object(F.col("field")))
+        .select("source_file", "entity", F.explode(F.coalesce(typed, one_by_one)).alias("opponent", "figures"))
+    )
+
+    def is_number(i: int) -> Column:
+        kind = F.schema_of_variant(F.try_variant_get("figures", f"$[{i}]", "variant"))
+        return F.coalesce(kind.rlike(_NUMBER), F.lit(False))
+
+    return figures.where(is_number(0) & is_number(1)).select(
+        "source_file",
+        "entity",
+        "opponent",
+        *(F.try_variant_get("figures", f"$[{i}]", "double").alias(name) for i, name in enumerate(("encounters", "rate"))),
+    )
+
+
 def snapshot_field_audit(files: DataFrame) -> DataFrame:
     """Field names used inside entity entries, counted per file.
 
