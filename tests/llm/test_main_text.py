@@ -1,6 +1,7 @@
 """Articles of made-up pages and of the test pages."""
 
 import re
+import time
 from html import unescape
 
 from usagelens.llm.main_text import extract_main_text, main_text
@@ -41,6 +42,38 @@ def test_keeps_all_parts_of_an_article():
     assert main_text(articles).split("\n") == long
 
 
+def test_articles_in_oddly_written_pages():
+    long = ["A first paragraph that has a good number of words in it.", "A second one that goes on for just as long as the first."]
+    p = "".join(f"<p>{x}</p>" for x in long)
+    menu = "<nav><a href=/>Home</a></nav>"
+    pages = {
+        "head without an end": f"<html><head><title>T</title><meta charset=utf-8><body>{menu}{p}</body></html>",
+        "neither head's end nor body": f"<head><title>T</title>{menu}<div>{p}</div>",
+        "text right after the title": f"<head><title>T</title> {long[0]} <p>{long[1]}</p>",
+        "one form around everything": f"<body><form action=/ method=post>{menu}<div>{p}</div><button>Go</button></form></body>",
+        "a form with a title": f"<body>{menu}<form><h1>{long[0]}</h1><p>{long[1]}</p></form></body>",
+        "misleading name": f'<body>{menu}<div class="main side-by-side">{p}</div></body>',
+        "sidebar around a marked article": f'<body><div class="sidebar"><article>{p}</article></div></body>',
+        "names inside an article": f'<article><p>{long[0]}</p><p class="legal">{long[1]}</p></article>',
+        "results in an article": f'<article><p>{long[0]}</p><div class="search-results">{long[1]}</div></article>',
+        "marked section": f"<body><![foo[ bar ]]>{p}</body>",
+    }
+    assert {name: main_text(html).split("\n") for name, html in pages.items()} == dict.fromkeys(pages, long)
+
+
+def test_long_comments_do_not_hide_a_short_article():
+    comment = "<p>A reader writes and writes and writes some more about it.</p>" * 20
+    page = f'<body><h1>News</h1><p>A short piece of news.</p><div id="comments">{comment}</div><form>{comment}</form></body>'
+    assert main_text(page) == "News\nA short piece of news."
+
+
+def test_deep_pages_take_time_in_proportion():
+    start = time.process_time()
+    found = main_text("<div>text " * 16_000)
+    assert found.count("text") == 16_000
+    assert time.process_time() - start < 2
+
+
 def test_odd_pages():
     assert [main_text(h) for h in (None, "", "<nav>a</nav>", "<!-- x --><script>1")] == ["", "", "", ""]
     assert main_text("plain text") == "plain text"
