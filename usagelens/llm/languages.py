@@ -222,8 +222,8 @@ def train_language_model(
     return _train([r["text"] for r in rows], [r["label"] for r in rows]) if rows else None
 
 
-def _score(model: LanguageModel) -> Callable:
-    """(row, text) batches to (row, label, score)."""
+def _score(model: LanguageModel, text_of: Callable[[pa.RecordBatch], pa.Array]) -> Callable:
+    """Batches with a ``row`` to (row, label, score)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = len(model.labels)
@@ -232,7 +232,7 @@ def _score(model: LanguageModel) -> Callable:
         for batch in batches:
             label = np.full(len(batch), n)
             score = np.zeros(len(batch))
-            for part in slices(batch.column("text")):
+            for part in slices(text_of(batch)):
                 if not len(part.starts):
                     continue
                 features, first = _features(part)
@@ -272,10 +272,12 @@ def label_languages(
     rest = [c for c in docs.columns if c not in ("lang_pred", "score") and (keep_text or c != text_column)]
     if model is None:
         return docs.select(*(F.col(f"`{c}`") for c in rest), F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    packed = docs.select(
-        F.struct(*(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(rest)), F.lit(0).alias("none")).alias("row"),
-        F.col(f"`{text_column}`").alias("text"),
-    )
+    row = F.struct(*(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(rest)), F.lit(0).alias("none")).alias("row")
+    if text_column in rest:  # the text goes along in the row, once
+        place = rest.index(text_column)
+        packed, text_of = docs.select(row), lambda batch: batch.column("row").field(place)
+    else:
+        packed, text_of = docs.select(row, F.col(f"`{text_column}`").alias("text")), lambda batch: batch.column("text")
     kind = packed.schema["row"].dataType.simpleString()
-    found = map_batches(packed, _score(model), f"row {kind}, label string, score double")
+    found = map_batches(packed, _score(model, text_of), f"row {kind}, label string, score double")
     return found.select(*(F.col(f"row.c{i}").alias(c) for i, c in enumerate(rest)), F.col("label").alias("lang_pred"), "score")
