@@ -12,7 +12,6 @@ once too. Tokenizers that keep white space get every text as a whole.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,12 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usagelens.llm.tables import map_batches
+from usagelens.llm.word_ids import load_tokenizer
 
 CHUNK_BYTES = 512
 HASHED_BYTES = 16
 REMEMBERED_WORDS = 200_000
 REMEMBERED_CHUNK_CHARS = 4_000_000
-STEP_CHARS = 2_000_000
+STEP_CHARS = 500_000
 
 MARK = "\x01"
 RUN_WORDS = 500
@@ -54,16 +54,9 @@ class ChunkEncoder:
     """Encodes and decodes texts with one tokenizer file; remembers chunks and words within bounds."""
 
     def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.plain = json.loads(tokenizer_json).get("decoder") is None
-        names = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.names = [""] * (max(names.values()) + 1)
-        for name, i in names.items():
-            self.names[i] = name
+        self.tokenizer = load_tokenizer(tokenizer_json)
+        self.plain = self.tokenizer.decoder is None
+        self.names: list[str] = []
         whole, *apart = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("a\n b", "a", " ", "b"))
         self.drops_space = not apart[1] and whole == apart[0] + apart[2]
         mark = self.tokenizer.encode(f"a {MARK} a", add_special_tokens=False).ids
@@ -127,6 +120,9 @@ class ChunkEncoder:
     def decode(self, ids: np.ndarray) -> str:
         """The text of token ids, special tokens included."""
         if self.plain:  # a tokenizer without a decoder sets spaces between its tokens
+            if not self.names:
+                by_id = {i: name for name, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
+                self.names = [by_id.get(i, "") for i in range(max(by_id) + 1)]
             return " ".join(map(self.names.__getitem__, ids.tolist()))
         return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 

@@ -34,6 +34,7 @@ def _hand_back_memory() -> None:
     """Return freed memory to the system. Spark's Python workers live on after a
     task, and what the allocator holds back would be missing in later stages."""
     gc.collect()
+    pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim is not None:
         trim(0)

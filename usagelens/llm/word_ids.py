@@ -8,6 +8,7 @@ together. Tokenizers that keep white space get every text as a whole.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,15 +22,23 @@ STEP_BYTES = 2 << 20
 REMEMBERED_WORDS = 1_000_000
 
 
+def load_tokenizer(tokenizer_json: str):
+    """A tokenizer of the tokenizers library that leaves texts whole. It works in
+    one thread: Spark already gives each core a task, and threads take memory."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 class WordEncoder:
     """Encodes texts with one tokenizer; remembers up to REMEMBERED_WORDS words."""
 
     def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer = load_tokenizer(tokenizer_json)
         whole, a, space, b = self._ids(["a\n b", "a", " ", "b"])
         self.drops_space = not len(space) and np.array_equal(whole, np.concatenate([a, b]))
         self._forget()
