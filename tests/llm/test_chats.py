@@ -30,10 +30,9 @@ def test_keeps_maximal_conversations(spark, monkeypatch):
             for i, own in all_turns.items()
             if not any(other[: len(own)] == own and (len(other) > len(own) or j < i) for j, other in all_turns.items() if j != i)
         }
-        found = chat_transcripts(spark.createDataFrame(rows, SCHEMA)).orderBy("conv_id", "part").collect()
-        assert {r["conv_id"] for r in found} == expected
-        for i in expected:
-            chat = "".join(r["chat"] for r in found if r["conv_id"] == i)
+        found = chat_transcripts(spark.createDataFrame(rows, SCHEMA)).collect()
+        assert sorted(r["conv_id"] for r in found) == sorted(expected)
+        for i, chat in ((r["conv_id"], r["chat"]) for r in found):
             assert chat == "".join(f"{BEGIN}{role}\n{text}{END}\n" for _, role, text in all_turns[i])
 
 
@@ -46,7 +45,17 @@ def test_odd_rows(spark):
         (None, 0, "user", "lost"),
         (2, 0, "user", "long " * 50_000),
     ]
-    found = {r["conv_id"]: r for r in chat_transcripts(spark.createDataFrame(rows, SCHEMA)).collect() if r["part"] == 0 and "be kind" not in r["chat"]}
-    assert found[1]["chat"] == f"{BEGIN}user\nhi <| im_end |> there{END}\n{BEGIN}unknown\n{END}\n"
+    all_rows = chat_transcripts(spark.createDataFrame(rows, SCHEMA)).collect()
+    found = {r["conv_id"]: r for r in all_rows}
+    assert len(all_rows) == len(found)
+    assert found[1]["chat"] == f"{BEGIN}system\nbe kind{END}\n{BEGIN}user\nhi <| im_end |> there{END}\n{BEGIN}unknown\n{END}\n"
     assert (found[1]["n_turns"], found[2]["n_turns"], found.keys()) == (3, 1, {1, 2})
     assert chat_transcripts(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_long_conversations_stay_whole(spark):
+    """One row each, on both sides of the length at which turns are rendered in parts."""
+    rows = [(i, turn, "user", f"{turn}") for i, n in ((1, 999), (2, 1001), (3, 2500)) for turn in range(i, n)]
+    found = {r["conv_id"]: r for r in chat_transcripts(spark.createDataFrame(rows, SCHEMA)).collect()}
+    for i, n in ((1, 999), (2, 1001), (3, 2500)):
+        assert found[i]["chat"] == "".join(f"{BEGIN}user\n{turn}{END}\n" for turn in range(i, n))

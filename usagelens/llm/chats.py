@@ -2,7 +2,7 @@
 
 Logs often hold a conversation again after every turn, so many conversations
 are beginnings of longer ones. Each turn is hashed with its number; the running
-exclusive or of these hashes names every beginning of a conversation. Those
+exclusive or of two such hashes names every beginning of a conversation. Those
 whose last hash is a beginning of a longer conversation are removed by an
 anti-join, of equal conversations the one with the least id stays, and the rest
 are rendered.
@@ -30,27 +30,36 @@ def conversation_beginnings(turns: DataFrame) -> DataFrame:
     parts' totals carried forward, so no conversation has to pass one task.
     """
     hashed = turns.select(
-        "conv_id", "turn", _part(F.col("turn")).alias("part"), F.xxhash64("turn", "role", "text").alias("h")
+        "conv_id",
+        "turn",
+        _part(F.col("turn")).alias("part"),
+        F.xxhash64("turn", "role", "text").alias("h"),
+        F.xxhash64(F.lit(1), "text", "role", "turn").alias("g"),
     ).distinct()
-    in_part = Window.partitionBy("conv_id", "part").orderBy("turn", "h").rowsBetween(Window.unboundedPreceding, 0)
+    in_part = Window.partitionBy("conv_id", "part").orderBy("turn", "h", "g").rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (
         hashed.groupBy("conv_id", "part")
-        .agg(F.bit_xor("h").alias("h"), F.count("*").alias("n"))
+        .agg(F.bit_xor("h").alias("h"), F.bit_xor("g").alias("g"), F.count("*").alias("n"))
         .select(
             "conv_id",
             "part",
-            F.coalesce(F.bit_xor("h").over(earlier), F.lit(0)).alias("before"),
+            F.coalesce(F.bit_xor("h").over(earlier), F.lit(0)).alias("h_before"),
+            F.coalesce(F.bit_xor("g").over(earlier), F.lit(0)).alias("g_before"),
             F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_before"),
         )
     )
     running = hashed.select(
-        "conv_id", "part", F.bit_xor("h").over(in_part).alias("h"), F.count("*").over(in_part).alias("n")
+        "conv_id",
+        "part",
+        F.bit_xor("h").over(in_part).alias("h"),
+        F.bit_xor("g").over(in_part).alias("g"),
+        F.count("*").over(in_part).alias("n"),
     )
     return running.join(parts, ["conv_id", "part"]).select(
         "conv_id",
         (F.col("n") + F.col("n_before")).alias("length"),
-        F.col("h").bitwiseXOR(F.col("before")).alias("hash"),
+        F.struct(F.col("h").bitwiseXOR(F.col("h_before")).alias("h"), F.col("g").bitwiseXOR(F.col("g_before")).alias("g")).alias("hash"),
     )
 
 
@@ -78,14 +87,14 @@ def _rendered(turn: Column) -> Column:
 
 
 def chat_transcripts(conversations: DataFrame) -> DataFrame:
-    """(conv_id, part, n_turns, n_equal, chat) of the maximal conversations in ``conversations``.
+    """(conv_id, n_turns, n_equal, chat) of the maximal conversations in ``conversations``.
 
     ``chat`` has the turns in order, each between BEGIN and END marks with its
     role; marks inside a text are broken up. ``n_turns`` counts the whole
     conversation's turns and ``n_equal`` the conversations with exactly these.
-    One with turn numbers beyond PART_TURNS comes in parts, to be joined in
-    order. Repeated rows count once; turns with the same number follow in the
-    order of role and text; a null role is ``unknown`` and a null text empty.
+    Turns without a number come first. Repeated rows count once; turns with the
+    same number follow in the order of role and text; a null role is ``unknown``
+    and a null text empty. Long conversations are rendered in parts first.
     Turns without a conversation id belong nowhere and are left out. Other
     columns are ignored.
     """
@@ -95,5 +104,6 @@ def chat_transcripts(conversations: DataFrame) -> DataFrame:
     parts = chosen.groupBy("conv_id", _part(F.col("turn")).alias("part")).agg(
         F.array_sort(F.collect_set(F.struct("turn", "role", "text"))).alias("turns")
     )
-    rendered = parts.select("conv_id", F.greatest("part", F.lit(0)).alias("part"), F.array_join(F.transform("turns", _rendered), "").alias("chat"))
-    return rendered.join(kept, "conv_id").select("conv_id", "part", "n_turns", "n_equal", "chat")
+    rendered = parts.select("conv_id", F.struct("part", F.array_join(F.transform("turns", _rendered), "").alias("chat")).alias("p"))
+    whole = rendered.groupBy("conv_id").agg(F.array_join(F.array_sort(F.collect_list("p"))["chat"], "").alias("chat"))
+    return whole.join(kept, "conv_id").select("conv_id", "n_turns", "n_equal", "chat")
