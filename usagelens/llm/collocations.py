@@ -30,7 +30,7 @@ SCALE = 1_000_000
 
 GROWTH = 4
 SCAN_PAIRS = 500_000
-STEP_BYTES = 4 << 20
+STEP_BYTES = 1 << 20
 
 _BREAKS = separators(*b".,;:!?", *range(0x0A, 0x0E))
 _APART = _BREAKS | separators(0x20, 0x09)
