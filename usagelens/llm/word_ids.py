@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 
 from usagelens.llm.words import slices
 
-STEP_BYTES = 2 << 20
-REMEMBERED_WORDS = 1_000_000
+STEP_BYTES = 4 << 20
+REMEMBERED_WORDS = 2_000_000
 
 
 def load_tokenizer(tokenizer_json: str):
