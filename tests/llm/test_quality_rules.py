@@ -48,3 +48,12 @@ def test_cutoffs_follow_the_group(spark):
     kept = {r["doc_id"]: r["kept"] for r in judge_quality(docs).collect()}
     assert kept[1000] and kept[0] and not kept[5000]
     assert judge_quality(docs.limit(0)).collect() == []
+
+
+def test_verdicts_do_not_jump_as_a_group_grows(spark):
+    """A source of code among prose keeps its documents at every size from a few dozen rows on."""
+    prose = [(i, " ".join(f"t{i}x{j}" for j in range(40)), "en", "web") for i in range(1000)]
+    for size in (40, 199, 200, 201):
+        code = [(5000 + i, " ".join(f"${i}x{j} #{j} {{}}" for j in range(40)), "en", "code") for i in range(size)]
+        docs = spark.createDataFrame(prose + code, "doc_id long, text string, lang string, source string")
+        assert judge_quality(docs).where("NOT kept").count() == 0, size

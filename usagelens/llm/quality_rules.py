@@ -4,8 +4,9 @@ Every document gets a few counts. Two plain rules reject texts of very few
 words and texts that mostly repeat themselves. For the rest, what is unusual
 depends on where a text comes from: quantile sketches of each measure are built
 for every language and source, merged upwards to languages and to the whole
-corpus where a group is small, and turned into fences; documents outside their
-own group's fences are rejected. Only DataFrame functions are used.
+corpus, and turned into fences. The fewer rows a group has, the more it leans on
+the level above. Documents outside their own group's fences are rejected. Only
+DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from usagelens.llm.tables import saved
 FEWEST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 WINDOW_WORDS = 5
-SMALL_GROUP = 200
+LEVEL_ABOVE_ROWS = 20
 FENCE = 4.0
 
 SPACES = " \t\n\x0b\x0c\r"
@@ -116,10 +117,12 @@ def _measures() -> list[Column]:
 def group_fences(measured: DataFrame) -> DataFrame:
     """(_lang, _source, <measure>_low, <measure>_high) for every group.
 
-    Quartiles come from the group's own sketch, from that of its language if the
-    group has fewer than SMALL_GROUP rows, and from that of the whole corpus if
-    the language is small too. A fence lies FENCE times the distance between
-    the quartiles outside them, and at least the measure's own tolerance.
+    A group's quartiles are the mean of its own and those of its language, which
+    in turn leans on the whole corpus: the level above counts as LEVEL_ABOVE_ROWS
+    rows, so fences move smoothly as a group grows. A fence lies FENCE times
+    the distance between the quartiles outside them, and at least the measure's
+    own tolerance; where a group and the level above differ, it lies further out
+    by the standard deviation of their mixture.
     """
     groups = measured.groupBy("_lang", "_source").agg(
         F.count("*").alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES)
@@ -132,16 +135,28 @@ def group_fences(measured: DataFrame) -> DataFrame:
         .join(languages.alias("l"), "_lang")
         .join(F.broadcast(whole.alias("w")))  # the whole corpus is one row
     )
+
+    def quartile(measure: str, q: float) -> tuple[Column, Column]:
+        """The quartile of a group and the doubt about it."""
+        mean = F.kll_sketch_get_quantile_double(F.col(f"w.{measure}"), F.lit(q))
+        doubt = F.lit(0.0)
+        for level in ("l", "g"):
+            own = F.kll_sketch_get_quantile_double(F.col(f"{level}.{measure}"), F.lit(q))
+            weight = F.col(f"{level}.n") / (F.col(f"{level}.n") + LEVEL_ABOVE_ROWS)
+            doubt = F.abs(own - mean) * F.sqrt(weight * (1 - weight))
+            mean = own * weight + mean * (1 - weight)
+        return mean, doubt
+
     quartiles, fences = [], []
     for m, tolerance in MEASURES.items():
-        sketch = (
-            F.when(F.col("g.n") >= SMALL_GROUP, F.col(f"g.{m}"))
-            .when(F.col("l.n") >= SMALL_GROUP, F.col(f"l.{m}"))
-            .otherwise(F.col(f"w.{m}"))
-        )
-        quartiles += [F.kll_sketch_get_quantile_double(sketch, F.lit(q)).alias(f"{m}_{n}") for q, n in ((0.25, "q1"), (0.75, "q3"))]
+        for name, q in (("q1", 0.25), ("q3", 0.75)):
+            mean, doubt = quartile(m, q)
+            quartiles += [mean.alias(f"{m}_{name}"), doubt.alias(f"{m}_{name}_doubt")]
         reach = F.greatest((F.col(f"{m}_q3") - F.col(f"{m}_q1")) * FENCE, F.lit(tolerance))
-        fences += [(F.col(f"{m}_q1") - reach).alias(f"{m}_low"), (F.col(f"{m}_q3") + reach).alias(f"{m}_high")]
+        fences += [
+            (F.col(f"{m}_q1") - F.col(f"{m}_q1_doubt") - reach).alias(f"{m}_low"),
+            (F.col(f"{m}_q3") + F.col(f"{m}_q3_doubt") + reach).alias(f"{m}_high"),
+        ]
     return found.select("_lang", "_source", *quartiles).select("_lang", "_source", *fences)
 
 
