@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 
 from tests.conftest import data_root
-from usagelens.operators.matchups import counter_matchups
+from usagelens.operators.matchups import counter_matchups, team_threats
 from usagelens.plans import ingest_jobs
 from usagelens.sources.intake import eligible_files
 from usagelens.sources.snapshots import opponent_figures
@@ -77,3 +77,17 @@ def test_mixed_values(spark):
     bodies = [f'{{"info": {{"number of battles": {n}}}, "data": {{{entries}}}}}' for n in (5, 0)] + ["", "{", "[]"]
     files = spark.createDataFrame([(f"2020-01_{i}.json", b) for i, b in enumerate(bodies)], "source_file string, body string")
     assert_same(counter_matchups(opponent_figures(files)).collect(), expected(bodies))
+
+
+def test_threats_to_teams(spark):
+    teams = spark.createDataFrame([("A", "A"), ("A", "B"), ("A", "C"), ("C", "C"), ("D", "D")], "entity string, member string")
+    rates = [("A", "X", 0.5), ("B", "X", 0.5), ("A", "Y", 0.9), ("C", "Z", 0.9), ("C", "A", 0.2), ("B", "W", -1.0), ("D", "V", None)]
+    matchups = spark.createDataFrame(rates, "entity string, opponent string, rate double")
+    found = [tuple(r) for r in team_threats(teams, matchups, 3).orderBy("entity", "rank").collect()]
+    assert found == [
+        ("A", 1, "X", pytest.approx(1 / 3), 2),
+        ("A", 2, "Y", pytest.approx(0.3), 1),
+        ("A", 3, "Z", pytest.approx(0.3), 1),
+        ("C", 1, "Z", 0.9, 1),
+        ("C", 2, "A", 0.2, 1),
+    ]

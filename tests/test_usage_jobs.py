@@ -59,6 +59,7 @@ CASES = [
     (J.format_usage_ranking, J.FORMAT_USAGE_RANKING_SQL, False),
     (J.teammate_synergy, J.TEAMMATE_SYNERGY_SQL, False),
     (J.stat_investment, J.STAT_INVESTMENT_SQL, False),
+    (J.like_for_like_usage, J.LIKE_FOR_LIKE_USAGE_SQL, False),
     (J.cutoff_usage_comparison, J.CUTOFF_USAGE_COMPARISON_SQL, True),
 ]
 

@@ -5,6 +5,7 @@ from usagelens.functions.scalar import (
     fold_name,
     is_valid_period,
     month_index,
+    month_to_period,
     nature_from_spread,
     next_period,
     normalize_move_key,
@@ -21,6 +22,7 @@ __all__ = [
     "fold_name",
     "is_valid_period",
     "month_index",
+    "month_to_period",
     "nature_from_spread",
     "next_period",
     "normalize_move_key",

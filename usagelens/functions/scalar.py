@@ -68,6 +68,12 @@ def month_index(c: Column | str) -> Column:
     )
 
 
+def month_to_period(c: Column | str) -> Column:
+    """The period whose :func:`month_index` this is."""
+    c = _col(c)
+    return F.format_string("%04d-%02d", F.floor(c / 12).cast("int"), (c % 12 + 1).cast("int"))
+
+
 def _shift_period(c: Column, months: int) -> Column:
     return F.when(
         is_valid_period(c),

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from usagelens.functions import month_index
+from usagelens.functions import month_index, month_to_period
 from usagelens.schema import FACETS, USAGE_COLUMNS
 
 # YYYY-MM_<format>-<cutoff>-<token>.json; the format may hold anything.
 _NAME = r"(?s)^([0-9]{4}-(?:0[1-9]|1[0-2]))_(.+)-([0-9]+)-([^-]+)\.json\z"
 
 
-def _named_files(files: DataFrame) -> DataFrame:
+def named_files(files: DataFrame) -> DataFrame:
     """(format, cutoff, month) of the file names that tell all three, with the other columns."""
     parts = [F.regexp_extract("source_file", _NAME, i) for i in (1, 2, 3)]
     return files.where(F.col("source_file").rlike(_NAME)).select(
@@ -29,8 +29,8 @@ def missing_snapshots(loaded: DataFrame, intake_status: DataFrame) -> DataFrame:
     which either side has a file. ``waiting`` tells whether the intake has a
     file of that month that loads rows.
     """
-    known = _named_files(loaded.select("source_file").distinct()).withColumn("n_rows", F.lit(None).cast("bigint"))
-    waiting = _named_files(intake_status.select("source_file", "n_rows"))
+    known = named_files(loaded.select("source_file").distinct()).withColumn("n_rows", F.lit(None).cast("bigint"))
+    waiting = named_files(intake_status.select("source_file", "n_rows"))
     columns = ["format", "cutoff", "month", "n_rows"]
     both = known.select(*columns, F.lit(True).alias("is_loaded")).unionByName(
         waiting.select(*columns, F.lit(False).alias("is_loaded"))
@@ -40,11 +40,10 @@ def missing_snapshots(loaded: DataFrame, intake_status: DataFrame) -> DataFrame:
     )
     spans = months.groupBy("format", "cutoff").agg(F.sequence(F.min("month"), F.max("month")).alias("span"))
     wanted = spans.select("format", "cutoff", F.explode("span").alias("month"))
-    year, month = F.floor(F.col("month") / 12).cast("int"), (F.col("month") % 12 + 1).cast("int")
     return (
         wanted.join(months, ["format", "cutoff", "month"], "left")
         .where(~F.coalesce("is_loaded", F.lit(False)))
-        .select("format", "cutoff", F.format_string("%04d-%02d", year, month).alias("period"), F.coalesce("waiting", F.lit(False)).alias("waiting"))
+        .select("format", "cutoff", month_to_period("month").alias("period"), F.coalesce("waiting", F.lit(False)).alias("waiting"))
     )
 
 

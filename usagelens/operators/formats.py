@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from usagelens.functions import month_to_period
+from usagelens.operators.coverage import named_files
 from usagelens.operators.facets import for_entity
 
 # [<period>_]<format>-<cutoff>-<rest>: the format runs to the first '-'
@@ -75,3 +77,52 @@ def cutoff_usage_comparison(usage: DataFrame, entity: str) -> DataFrame:
         .agg(F.avg("usage_ratio").alias("mean_ratio"), F.count_distinct("source_file").alias("n_files"))
         .orderBy("period", "format", "cutoff")
     )
+
+
+def like_for_like_usage(usage: DataFrame) -> DataFrame:
+    """(entity, period, previous_ratio, ratio, like_for_like_ratio, n_shared):
+    each entity's monthly mean usage ratio beside that of the calendar month
+    before, and what it would be without a change in the mix of files.
+
+    The months are compared within each format and cutoff that the entity has in
+    both (``n_shared`` of them), weighted by the mean of their shares in its
+    rows. What then still separates ``like_for_like_ratio`` from ``ratio`` is the
+    mix. Rows without a ratio, or of files whose names don't tell month,
+    format and cutoff, are left out. Windows run over aggregated rows only.
+    """
+    groups = (
+        named_files(usage.where("usage_ratio IS NOT NULL").select("entity", "source_file", "usage_ratio"))
+        .groupBy("entity", "month", "format", "cutoff")
+        .agg(F.count("*").alias("n"), F.sum("usage_ratio").alias("total"))
+    )
+    month = Window.partitionBy("entity", "month")
+    shares = groups.select(
+        "*",
+        (F.col("total") / F.col("n")).alias("level"),
+        (F.col("n") / F.sum("n").over(month)).alias("share"),
+    )
+    group = Window.partitionBy("entity", "format", "cutoff").orderBy("month")
+    in_both = F.lag("month").over(group) == F.col("month") - 1
+    change = (F.col("level") - F.lag("level").over(group)) * (F.col("share") + F.lag("share").over(group)) / 2
+    months = (
+        shares.withColumn("change", F.when(in_both, change))
+        .groupBy("entity", "month")
+        .agg(
+            (F.sum("total") / F.sum("n")).alias("ratio"),
+            F.sum("change").alias("change"),
+            F.count("change").alias("n_shared"),
+        )
+    )
+    entity = Window.partitionBy("entity").orderBy("month")
+    return (
+        months.withColumn("previous_ratio", F.when(F.lag("month").over(entity) == F.col("month") - 1, F.lag("ratio").over(entity)))
+        .where("previous_ratio IS NOT NULL")
+        .select(
+            "entity",
+            month_to_period("month").alias("period"),
+            "previous_ratio",
+            "ratio",
+            (F.col("previous_ratio") + F.col("change")).alias("like_for_like_ratio"),
+            "n_shared",
+        )
+    )

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from usagelens.operators import models, reports, similarity, teams
-from usagelens.plans import defaults
+from usagelens.operators import change_points, matchups, models, reports, similarity, size_aware, teams
+from usagelens.plans import defaults, ingest_jobs
 from usagelens.sources.tables import read_requests, read_usage
 
 
@@ -53,6 +53,22 @@ def suggest_teams(spark: SparkSession, tables_dir: str, size: int = teams.TEAM_S
     return teams.suggest_teams(read_usage(spark, tables_dir), size)
 
 
+def team_threats(spark: SparkSession, tables_dir: str, n: int = matchups.THREATS) -> DataFrame:
+    """The opponents that most endanger each suggested team."""
+    members = suggest_teams(spark, tables_dir).select("entity", "member")
+    return matchups.team_threats(members, ingest_jobs.counter_matchups(spark, tables_dir), n)
+
+
+def usage_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The levels of each entity's usage and the months in which it moved to them."""
+    return change_points.usage_change_points(read_usage(spark, tables_dir))
+
+
+def size_aware_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each entity's usage with an interval that allows for the size of its files."""
+    return size_aware.size_aware_usage(read_usage(spark, tables_dir))
+
+
 # What batch_report_requests returns, as DuckDB SQL over the same tables.
 _BOUNDS = (
     "(r.start_period IS NULL OR x.period >= r.start_period) "

@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from usagelens.sources.storage import shared_work_dir
 from usagelens.sources.tables import table_path
-from usagelens.streaming import arrivals, totals
-
+from usagelens.streaming import arrivals, current, totals
 
 
 def stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
@@ -78,3 +77,16 @@ def stream_usage_totals(
     checkpoint = checkpoint or posixpath.join(output, "_checkpoint")
     folder, pattern = stream_source(spark, tables_dir, "usage_history")
     return totals.stream_usage_totals(spark, folder, posixpath.join(output, "totals"), checkpoint, pattern=pattern)
+
+
+def stream_current_table(
+    spark: SparkSession, tables_dir: str, output: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Keep a usage table current over the intake stream: a corrected file
+    replaces its earlier delivery."""
+    output = output or shared_work_dir(spark, "stream_current_table")
+    folder, pattern = stream_source(spark, tables_dir, "landing_files")
+    deliveries = arrivals.read_delivery_stream(spark, folder, pattern)
+    return current.stream_current_table(
+        spark, deliveries, posixpath.join(output, "usage"), checkpoint or posixpath.join(output, "_checkpoint")
+    )

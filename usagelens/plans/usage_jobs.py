@@ -870,3 +870,34 @@ FROM t
 def stat_investment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each entity's builds divide their training points among the six stats."""
     return facets.stat_investment(_usage(spark, tables_dir))
+
+
+LIKE_FOR_LIKE_USAGE_SQL = r"""
+WITH named AS (
+  SELECT entity, usage_ratio, regexp_extract(source_file, '(?s)^([0-9]{4}-(?:0[1-9]|1[0-2]))_(.+)-([0-9]+)-([^-]+)\.json$', ['period', 'format', 'cutoff', 'token']) AS name
+  FROM usage_history WHERE usage_ratio IS NOT NULL
+), rows AS (
+  SELECT entity, usage_ratio, name.format AS format, name.cutoff AS cutoff, name.period AS period,
+         CAST(name.period[1:4] AS INT) * 12 + CAST(name.period[6:7] AS INT) AS month
+  FROM named WHERE name.period <> ''
+), months AS (
+  SELECT entity, period, month, avg(usage_ratio) AS ratio, count(*) AS n FROM rows GROUP BY ALL
+), groups AS (
+  SELECT r.entity, r.month, format, cutoff, avg(usage_ratio) AS level, count(*) / any_value(m.n) AS share
+  FROM rows r JOIN months m ON r.entity = m.entity AND r.month = m.month GROUP BY ALL
+), changes AS (
+  SELECT b.entity, b.month, sum((b.level - a.level) * (a.share + b.share) / 2) AS change, count(*) AS n_shared
+  FROM groups a JOIN groups b ON a.entity = b.entity AND a.format = b.format AND a.cutoff = b.cutoff AND b.month = a.month + 1
+  GROUP BY ALL
+)
+SELECT b.entity, b.period, a.ratio AS previous_ratio, b.ratio, a.ratio + c.change AS like_for_like_ratio,
+       coalesce(c.n_shared, 0) AS n_shared
+FROM months a JOIN months b ON a.entity = b.entity AND b.month = a.month + 1
+LEFT JOIN changes c ON c.entity = b.entity AND c.month = b.month
+"""
+
+
+def like_for_like_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each entity's monthly usage against the month before, with and without
+    changes in the mix of formats and rating cutoffs."""
+    return formats.like_for_like_usage(read_usage(spark, tables_dir))

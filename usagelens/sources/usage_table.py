@@ -59,7 +59,7 @@ def append_usage_rows(rows: DataFrame, table: str) -> None:
     )
 
 
-def replace_partitions(rows: DataFrame, table: str) -> None:
+def replace_partitions(rows: DataFrame, table: str, columns: tuple[str, ...] = USAGE_COLUMNS) -> None:
     """Overwrite exactly the period partitions present in ``rows``.
 
     Dynamic partition overwrite stages the new partitions and swaps them in
@@ -68,7 +68,7 @@ def replace_partitions(rows: DataFrame, table: str) -> None:
     a few well-sized files rather than one per task.
     """
     (
-        rows.select(*USAGE_COLUMNS)
+        rows.select(*columns)
         .hint("rebalance", "period")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -58,7 +58,7 @@ def stream_usage_totals(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         finished = F.lit(time.time_ns())
-        batch.withColumn("finished", finished).coalesce(1).write.mode("overwrite").parquet(
+        batch.withColumn("finished", finished).write.mode("overwrite").parquet(
             batch_folder(result, checkpoint, batch_id)
         )
 
