@@ -1,6 +1,7 @@
 """Benchmark leaks with replaced words, at text edges and in odd rows."""
 
 from itertools import combinations
+from random import Random
 
 import pyarrow as pa
 
@@ -33,6 +34,41 @@ def test_short_items_match_only_as_a_whole(spark):
     assert leaks(spark, ["say one two three four five six seven now", "one two three four"], ["one two three four five six seven"]) == {(0, 0)}
 
 
+def test_items_of_a_few_words_match_whole(spark):
+    texts = ["Say: yes!", "no yesterday", "it is one two three now", "one two four", "a b c d e", "a b x d e", ITEM]
+    items = ["yes", "one two three", "a b c d e", ITEM]
+    assert leaks(spark, texts, items) == {(0, 0), (2, 1), (4, 2), (6, 3)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert sorted(r["doc_id"] for r in without_leaks(docs, bench).collect()) == [0, 1, 2, 3, 4, 5]
+
+
+def aligned_agreement(own: list[str], words: list[str]) -> bool:
+    """Whether some stretch of the item agrees well enough with the text, by trying every place."""
+    length = min(12, len(own))
+    needed = length if length < 6 else 0.8 * length
+    return any(
+        sum(x == y for x, y in zip(own[i : i + length], words[j : j + length])) >= needed
+        for i in range(len(own) - length + 1)
+        for j in range(len(words) - length + 1)
+    )
+
+
+def test_all_pairs_of_random_texts(spark):
+    """Few different words, so that chance agreements of every degree occur."""
+    rng = Random(3)
+    items = [" ".join(rng.choices("abcdef", k=rng.randint(1, 20))) for _ in range(60)]
+    texts = [" ".join(rng.choices("abcdef", k=rng.randint(0, 30))) for _ in range(60)]
+    for text in list(items):
+        own = text.split()
+        own[rng.randrange(len(own))] = "z"
+        texts.append(" ".join(["x", *own, "y"]))
+    expected = {
+        (d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if aligned_agreement(item.split(), text.split())
+    }
+    assert leaks(spark, texts, items) == expected
+
+
 def test_finds_every_choice_of_replaced_words():
     for length, replaced in [(6, 1), (7, 1), (8, 1), (9, 1), (10, 2), (11, 2), (12, 2), (15, 2)]:
         item = [f"w{i}" for i in range(length)]

@@ -24,9 +24,10 @@ from usagelens.llm.words import Slice, mix, slices
 
 OVERLAP_WORDS = 12
 AGREEMENT = 0.8
-SHORTEST_ITEM = 6
+# Shorter items must agree in every word, and they don't condemn a document: everyday phrases hold them too.
+TELLING_WORDS = 6
 MASK_BLOCKS = 4
-BLOCK_CHARS = 20_000_000
+BLOCK_CHARS = 5_000_000
 
 _PLACE = np.random.default_rng(11).integers(1, 2**62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PUNCTUATION = np.zeros(256, bool)
@@ -46,13 +47,18 @@ def _plain_hashes(part: Slice) -> np.ndarray:
     return Slice(part.rows, data, part.offsets, starts, ends, part.first).word_hashes()
 
 
+def words_to_agree(length: int) -> int:
+    """How many words of a stretch have to agree."""
+    return length if length < TELLING_WORDS else next(n for n in range(length) if n >= AGREEMENT * length)
+
+
 def stretch_masks(length: int) -> list[tuple[str, int]]:
     """(mask, its place in the stretch) of the masks that find a stretch of ``length`` words.
 
     The stretch is cut into MASK_BLOCKS blocks. As many words as may differ lie
     in as many blocks at most, and one mask uses just the others.
     """
-    may_differ = max(n for n in range(length) if length - n >= AGREEMENT * length)
+    may_differ = length - words_to_agree(length)
     cuts = [i * length // MASK_BLOCKS for i in range(MASK_BLOCKS + 1)]
     masks = []
     for used in combinations(range(MASK_BLOCKS), MASK_BLOCKS - may_differ):
@@ -87,18 +93,18 @@ class SeedIndex:
             hashes = _plain_hashes(part)
             for i, row in enumerate(part.rows):
                 words[row] = hashes[part.first[i] : part.first[i + 1]]
-        masks = {n: stretch_masks(n) for n in range(SHORTEST_ITEM, OVERLAP_WORDS + 1)}
-        entries: dict[str, set[tuple[int, int, int]]] = {}
+        masks = {n: stretch_masks(n) for n in range(1, OVERLAP_WORDS + 1)}
+        entries: dict[str, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
         for item, w in enumerate(words):
             length = min(OVERLAP_WORDS, len(w))
             for mask, place in masks.get(length, ()):
-                hashes = _seed_hashes(w, mask).tolist()
-                places = range(place, place + len(w) - length + 1)
-                entries.setdefault(mask, set()).update((hashes[at], item, at) for at in places)
+                at = np.arange(place, place + len(w) - length + 1, dtype=np.int32)
+                entries.setdefault(mask, []).append((_seed_hashes(w, mask)[at], np.full(len(at), item, np.int32), at))
         seeds = {}
         for mask, found in entries.items():
-            h, item, at = zip(*sorted(found))
-            seeds[mask] = np.array(h, np.uint64), np.array(item), np.array(at)
+            hashes, item, at = (np.concatenate(x) for x in zip(*found))
+            order = np.argsort(hashes, kind="stable")
+            seeds[mask] = hashes[order], item[order], at[order]
         return cls(words, seeds)
 
     def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -124,7 +130,7 @@ class SeedIndex:
         if len(same) < length:
             return 0, length
         sums = np.r_[0, np.cumsum(same)]
-        if (sums[length:] - sums[:-length]).max() < AGREEMENT * length:
+        if (sums[length:] - sums[:-length]).max() < words_to_agree(length):
             return 0, length
         return int(same.sum()), len(same)
 
@@ -170,8 +176,9 @@ def leaked_passages(
 
     An item counts as held if at least AGREEMENT of OVERLAP_WORDS aligned
     words in a row agree (of all its words, if it is shorter). Items of fewer
-    than SHORTEST_ITEM words can't be told from everyday phrases and are never
-    reported; nor are null or empty texts. The benchmark is taken in blocks of
+    than TELLING_WORDS words are held if all of them agree; ``words_compared``
+    tells them apart from more telling ones. Null and empty texts hold nothing
+    and are held by none. Repeated rows are reported each time. The benchmark is taken in blocks of
     about BLOCK_CHARS characters, each sent to every executor and looked up in
     all documents. Other columns are ignored.
     """
@@ -200,6 +207,7 @@ def leaked_passages(
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    leaked = leaked_passages(docs, benchmark, id_column=id_column)
+    """``docs`` without the documents that hold a benchmark item of at least TELLING_WORDS words."""
+    telling = F.regexp_count(F.col("text"), F.lit(r"[^\x20\x09-\x0D]+")) >= TELLING_WORDS
+    leaked = leaked_passages(docs, benchmark.where(telling), id_column=id_column)
     return without_ids_in(docs, saved(leaked.select(id_column).distinct()), id_column)
