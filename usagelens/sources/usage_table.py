@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from usagelens.schema import USAGE_COLUMNS
 from usagelens.sources.tables import read_usage_table
 
-
-FILES_PER_PERIOD = 8
+# Snapshot files whose rows one task brings together in one file of the table.
+SNAPSHOTS_PER_FILE = 50
 
 
 def named_periods(table: DataFrame) -> DataFrame:
@@ -43,15 +43,18 @@ def copy_usage_rows(rows: DataFrame, table: str) -> None:
 def append_usage_rows(rows: DataFrame, table: str) -> None:
     """Append usage rows to the table, partitioned by period.
 
-    Rows are brought together by period and one of FILES_PER_PERIOD groups of
-    snapshot files, so a period gets a few files and one task writes all rows
-    of a snapshot file into one of them (``maxRecordsPerFile`` is pinned to 0,
-    no limit). The commit makes each task's files visible whole, so after a
+    Rows are brought together by period and groups of about SNAPSHOTS_PER_FILE
+    snapshot files, so a period is written by as many tasks as its size asks for,
+    and one task writes all rows of a snapshot file into one file
+    (``maxRecordsPerFile`` is pinned to 0, no limit). The commit makes each task's files visible whole, so after a
     stop every snapshot's rows are either all in the table or absent.
     """
+    files = rows.select("period", "source_file").distinct().groupBy("period").agg(F.count("*").alias("n"))
+    groups = files.select("period", F.ceil(F.col("n") / SNAPSHOTS_PER_FILE).alias("groups"))
     (
-        rows.select(*USAGE_COLUMNS)
-        .repartition("period", F.pmod(F.xxhash64("source_file"), F.lit(FILES_PER_PERIOD)))
+        rows.join(groups, "period")
+        .repartition("period", F.pmod(F.xxhash64("source_file"), F.col("groups")))
+        .select(*USAGE_COLUMNS)
         .write.mode("append")
         .option("maxRecordsPerFile", 0)
         .partitionBy("period")
