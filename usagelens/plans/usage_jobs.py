@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from usagelens.operators import approx, facets, formats, quality, teammates, timeseries, usage
+from usagelens.operators import approx, communities, facets, formats, quality, teammates, timeseries, usage
 from usagelens.plans import defaults
 from usagelens.sources.storage import shared_work_dir
 from usagelens.sources.tables import read_table, read_usage
@@ -769,6 +769,11 @@ def teammate_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return teammates.teammate_pagerank(_usage(spark, tables_dir))
 
 
+def teammate_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of entities that are mostly played with each other."""
+    return communities.teammate_communities(_usage(spark, tables_dir))
+
+
 def teammate_triangles(
     spark: SparkSession, tables_dir: str, min_weight: float = teammates.DEFAULT_MIN_WEIGHT
 ) -> DataFrame:
