@@ -1,8 +1,11 @@
 """Archives: exact round trip, revisits, ZIP64 directories, range reads."""
 
 import base64
+import gzip
 import hashlib
 import io
+import json
+import os
 import struct
 import zipfile
 from unittest import mock
@@ -51,3 +54,45 @@ def test_directories_with_64_bit_entries():
     data = data[: end + 10] + struct.pack("<HII", 0xFFFF, 0xFFFFFFFF, 0xFFFFFFFF) + data[end + 20 :]
     members = stored_members(pa.PythonFile(io.BytesIO(data), mode="r"))
     assert {n: data[a : a + size].decode() for n, (a, size) in members.items()} == {"a.txt": "first member", "b.txt": "second member"}
+
+
+def test_packages_of_other_writers(spark, tmp_path):
+    # Made-up records: a response without a length, one with a lower-case header, a resource and a revisit.
+    def record(kind, name, block, *more, media="application/http; msgtype=response"):
+        head = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{name}>", "WARC-Date: 2024-01-01T00:00:00Z", f"Content-Type: {media}", f"Content-Length: {len(block)}", *more]
+        return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    records = {
+        "a.warc.gz": [
+            record("response", "1", b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\nplain", "WARC-Target-URI: http://a/"),
+            record("response", "2", b"HTTP/1.1 200 OK\r\ncontent-length: 5\r\n\r\nlower", "WARC-Target-URI: http://b/"),
+        ],
+        "b.warc.gz": [
+            record("resource", "3", b"a file", "WARC-Target-URI: http://c/", media="text/plain"),
+            record("revisit", "4", b"HTTP/1.1 200 OK\r\n\r\n", "WARC-Refers-To: <urn:uuid:1>", f"WARC-Payload-Digest: sha1:{_digest(b'plain')}"),
+        ],
+    }
+    path = os.path.join(tmp_path, "other.wacz")
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_STORED) as package:
+        lines = ['!meta 0 {"format": "cdxj"}']
+        for name, parts in records.items():
+            packed = [gzip.compress(p) for p in parts]
+            for i, part in enumerate(packed):
+                place = {"url": "http://a/", "offset": str(sum(map(len, packed[:i]))), "length": str(len(part)), "filename": name}
+                lines.append(f"com,example)/{i} 20240101000000 {json.dumps(place)}")
+            package.writestr(f"archive/{name}", b"".join(packed))
+        package.writestr("indexes/index.cdx.gz", gzip.compress("\n".join(lines).encode()))
+        package.writestr("datapackage.json", "{}")
+    found = {r["page"]: r for r in read_archives(spark.createDataFrame([("file://" + path,)], "package string")).collect()}
+    assert {p: (r["record_type"], r["payload"], r["payload_bytes"]) for p, r in found.items()} == {
+        "urn:uuid:1": ("response", "plain", 5),
+        "urn:uuid:2": ("response", "lower", 5),
+        "urn:uuid:3": ("resource", "a file", 6),
+        "urn:uuid:4": ("revisit", None, None),
+    }
+    assert found["urn:uuid:4"]["refers_to"] == "urn:uuid:1"
+    assert found["urn:uuid:4"]["payload_digest"] == found["urn:uuid:1"]["payload_digest"] == _digest(b"plain")
+
+
+def _digest(payload):
+    return base64.b32encode(hashlib.sha1(payload).digest()).decode()

@@ -12,6 +12,7 @@ are short revisit records that point to it.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import json
 import posixpath
@@ -31,6 +32,7 @@ from usagelens.llm.tables import joined_by_id, saved
 from usagelens.sources.storage import qualified, shared_work_dir
 
 RECORDS, INDEX = "archive/pages.warc.gz", "indexes/index.cdxj"
+INDEX_ENDINGS = (".cdxj", ".cdx", ".cdx.gz", ".cdxj.gz")
 PACKAGE_BYTES = 256 << 20
 READ_BYTES = 8 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -137,13 +139,41 @@ def stored_members(file: pa.NativeFile) -> dict[str, tuple[int, int]]:
     return found
 
 
+def index_places(index: bytes) -> dict[str | None, list[tuple[int, int]]]:
+    """(offset, length) of the records that an index lists, in order, by the name
+    of their archive file (None where a line doesn't name one).
+
+    A line is a JSON object, usually after a sort key and a date. An index may be
+    compressed; lines that begin with ``!`` describe the index. Numbers may be text.
+    """
+    if index[:2] == b"\x1f\x8b":
+        index = gzip.decompress(index)
+    places: dict[str | None, set[tuple[int, int]]] = {}
+    for line in index.splitlines():
+        begin = line.find(b"{")
+        if begin >= 0 and not line.startswith(b"!"):
+            entry = json.loads(line[begin:])
+            places.setdefault(entry.get("filename"), set()).add((int(entry["offset"]), int(entry["length"])))
+    return {name: sorted(found) for name, found in places.items()}
+
+
 def read_records(file: pa.NativeFile) -> Iterator[tuple[dict[str, str], bytes]]:
-    """All records of a package, by the byte ranges of its index; neighbours are read together."""
+    """All records that the indexes of a package list, by their byte ranges; neighbours are read together."""
     members = stored_members(file)
-    at, length = members[INDEX]
-    file.seek(at)
-    places = [(p["offset"], p["length"]) for p in map(json.loads, file.read(length).splitlines())]
-    begin, first = members[RECORDS][0], 0
+    archives = {posixpath.basename(name): at for name, (at, _) in members.items() if name.startswith("archive/")}
+    for name, (at, length) in members.items():
+        if not name.startswith("indexes/") or not name.endswith(INDEX_ENDINGS):
+            continue
+        file.seek(at)
+        for archive, places in index_places(file.read(length)).items():
+            if archive is None and len(archives) != 1:
+                raise ValueError(f"{name} doesn't say which archive file holds its records")
+            begin = archives[posixpath.basename(archive)] if archive is not None else next(iter(archives.values()))
+            yield from _records_at(file, begin, places)
+
+
+def _records_at(file: pa.NativeFile, begin: int, places: list[tuple[int, int]]) -> Iterator[tuple[dict[str, str], bytes]]:
+    first = 0
     while first < len(places):
         last = first + 1
         while last < len(places) and sum(places[last]) - places[first][0] <= READ_BYTES:
@@ -152,13 +182,24 @@ def read_records(file: pa.NativeFile) -> Iterator[tuple[dict[str, str], bytes]]:
         data = file.read(sum(places[last - 1]) - places[first][0])
         for offset, size in places[first:last]:
             offset -= places[first][0]
-            yield parse_record(zlib.decompress(data[offset : offset + size], 31))
+            record = data[offset : offset + size]
+            yield parse_record(zlib.decompress(record, 31) if record[:2] == b"\x1f\x8b" else record)
         first = last
 
 
+def http_payload(block: bytes) -> tuple[bytes, int | None]:
+    """(payload, length its header gives or None) of an HTTP response."""
+    head, _, payload = block.partition(b"\r\n\r\n")
+    for line in head.split(b"\r\n")[1:]:
+        name, _, value = line.partition(b":")
+        if name.strip().lower() == b"content-length" and value.strip().isdigit():
+            return payload, int(value)
+    return payload, None
+
+
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def page(uri: str | None) -> str | None:
-        return (uri or "")[len("<urn:page:") : -1] or None
+        return (uri or "").strip("<>").removeprefix("urn:page:") or None
 
     names = ["page", "url", "record_type", "payload_digest", "payload_bytes", "refers_to", "payload"]
     for batch in batches:
@@ -167,12 +208,18 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with system.open_input_file(name) as file:
                 rows, held = [], 0
                 for headers, block in read_records(file):
-                    head, _, payload = block.partition(b"\r\n\r\n")
-                    (length,) = (int(line[15:]) for line in head.split(b"\r\n") if line.startswith(b"Content-Length:"))
                     kind = headers["warc-type"]
-                    if kind == "response" and payload_digest(payload) != headers["warc-payload-digest"][5:]:
-                        raise ValueError(f"damaged record {headers['warc-record-id']} in {path}")
-                    rows.append((page(headers["warc-record-id"]), headers["warc-target-uri"], kind, headers["warc-payload-digest"][5:], length, page(headers.get("warc-refers-to")), payload.decode("utf-8", "replace") if kind == "response" else None))
+                    http = headers.get("content-type", "").startswith("application/http")
+                    payload, length = http_payload(block) if http else (block, None)
+                    digest = headers.get("warc-payload-digest")
+                    if kind != "revisit":
+                        length = len(payload)
+                        own = f"sha1:{payload_digest(payload)}"
+                        if kind == "response" and digest and digest.startswith("sha1:") and digest != own:
+                            raise ValueError(f"damaged record {headers['warc-record-id']} in {path}")
+                        digest = digest or own
+                    text = payload.decode("utf-8", "replace") if kind != "revisit" else None
+                    rows.append((page(headers["warc-record-id"]), headers.get("warc-target-uri"), kind, digest and digest.removeprefix("sha1:"), length, page(headers.get("warc-refers-to")), text))
                     held += len(payload)
                     if held > READ_BYTES:
                         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _TYPES)], names)
@@ -223,7 +270,12 @@ def write_archives(
 def read_archives(packages: DataFrame) -> DataFrame:
     """One row for each record of the packages: ``page``, ``url``, ``record_type``,
     ``payload_digest`` and ``payload_bytes`` of the full payload, ``refers_to``
-    (null for responses) and ``payload`` (null for revisits)."""
+    (null for responses) and ``payload`` (null for revisits).
+
+    Packages of other writers are read too: records of any type, several archive
+    files, and full or compressed index lines. ``page`` is then the record's id,
+    and a revisit whose header gives no length has null ``payload_bytes``.
+    """
     tasks = max(1, packages.count())
     return packages.select("package").repartition(tasks).mapInArrow(
         _read,
