@@ -15,6 +15,10 @@ from usagelens.sources.tables import read_usage_table
 # Snapshot files whose rows one task brings together in one file of the table.
 SNAPSHOTS_PER_FILE = 50
 
+# Names of files or periods are sent to every executor up to this many; beyond
+# it the usage rows are shuffled to them.
+BROADCAST_VALUES = 1_000_000
+
 
 def named_periods(table: DataFrame) -> DataFrame:
     """Rows read back from a table partitioned by period. A period is never
@@ -66,7 +70,8 @@ def replace_partitions(rows: DataFrame, table: str, columns: tuple[str, ...] = U
     """Overwrite exactly the period partitions present in ``rows``.
 
     Dynamic partition overwrite stages the new partitions and swaps them in
-    when the job commits; partitions absent from ``rows`` are not touched.
+    when the job commits, after every task has read its input, so ``rows`` may
+    come from the table itself; partitions absent from ``rows`` are not touched.
     Rows are rebalanced on the period first, so each rewritten partition gets
     a few well-sized files rather than one per task.
     """
@@ -85,10 +90,22 @@ def loaded_source_files(usage: DataFrame) -> DataFrame:
     return usage.select("source_file").distinct()
 
 
+def _rows_matching(usage: DataFrame, values: DataFrame, column: str, how: str) -> DataFrame:
+    """Usage rows with (or without) their ``column`` among ``values``. Rows are wide
+    and values short, so the rows stay where they are read unless there are very many values."""
+    values = values.select(column)
+    few = values.limit(BROADCAST_VALUES + 1).count() <= BROADCAST_VALUES
+    return usage.join(F.broadcast(values) if few else values, column, how).select(*USAGE_COLUMNS)
+
+
 def rows_of_files(usage: DataFrame, files: DataFrame, keep: bool) -> DataFrame:
     """Rows whose source_file is (``keep``) or is not in ``files``."""
-    how = "left_semi" if keep else "left_anti"
-    return usage.join(files.select("source_file"), "source_file", how).select(*USAGE_COLUMNS)
+    return _rows_matching(usage, files, "source_file", "left_semi" if keep else "left_anti")
+
+
+def rows_of_periods(usage: DataFrame, periods: DataFrame) -> DataFrame:
+    """Rows whose period is in ``periods``."""
+    return _rows_matching(usage, periods, "period", "left_semi")
 
 
 def period_values(rows: DataFrame) -> DataFrame:
