@@ -99,3 +99,23 @@ def test_odd_names(spark):
     usage = spark.createDataFrame([tuple(r.values()) for r in rows], USAGE_SCHEMA)
     kept = cleaning.without_repeats(usage).where("raw_count IS NOT NULL")
     assert_clean(as_dicts(cleaning.merged_rows(kept)), rows)
+
+
+def test_rows_with_nothing_to_sum_stay_whole(spark, monkeypatch):
+    def row(entity, **other):
+        return {c: None for c in USAGE_COLUMNS} | {"entity": entity, "raw_count": 1, "period": "2024-01", "source_file": "f"} | other
+
+    alone = [row(f"E{i}", moves={"Iron Roar": 1.0}, teammates={"SHARED": 2.0}) for i in range(20)]
+    together = [
+        row("Shared", items={"a": 1.0}),
+        row("SHARED", items={"a": 2.0}),
+        row("Equal Keys", moves={"Iron Roar": 1.0, "ironroar": 2.0}),
+        row("Renamed Teammate", teammates={"shared": 1.0, "SHARED": 2.0}),
+    ]
+    usage = spark.createDataFrame([tuple(r.values()) for r in alone + together], USAGE_SCHEMA)
+    summed = []
+    monkeypatch.setattr(cleaning, "_summed_rows", lambda named, *rest, was=cleaning._summed_rows: summed.append(named) or was(named, *rest))
+    for most in (cleaning.BROADCAST_MARKS, 1):
+        monkeypatch.setattr(cleaning, "BROADCAST_MARKS", most)
+        assert_clean(as_dicts(cleaning.merged_rows(cleaning.without_repeats(usage))), alone + together)
+        assert summed.pop().count() == len(together)

@@ -10,8 +10,8 @@ from pyspark.sql import types as T
 
 from usagelens.operators import cleaning
 from usagelens.plans.ingest_jobs import incremental_snapshot_load
-from usagelens.sources.storage import ensure_checkpoint_dir, shared_work_dir
-from usagelens.sources.tables import read_usage
+from usagelens.sources.storage import shared_work_dir
+from usagelens.sources.tables import read_usage_table, table_path
 from usagelens.sources.usage_table import copy_usage_rows, named_periods, read_loaded_table
 from usagelens.streaming.arrivals import read_output
 
@@ -38,7 +38,7 @@ def clean_usage_table(
     """
     run = shared_work_dir(spark, "clean_usage_table")
     table = table or posixpath.join(run, "usage")
-    rows = ensure_checkpoint_dir(cleaning.without_repeats(read_usage(spark, tables_dir))).checkpoint()
+    rows = cleaning.without_repeats(read_usage_table(spark, table_path(tables_dir, "usage_history")))
     rows.where("raw_count IS NULL").write.parquet(removed or posixpath.join(run, "removed"))
     copy_usage_rows(cleaning.merged_rows(rows.where("raw_count IS NOT NULL")), table)
     return read_loaded_table(spark, table)
